@@ -49,3 +49,9 @@ def district_name(col) -> Column:
     stripped = F.regexp_replace(stripped, REGENCY_PREFIX, "")
     stripped = F.regexp_replace(stripped, CITY_SUFFIX, "")
     return canonical_text(stripped)
+
+
+def canonical_sql(expr: str) -> str:
+    """The canonical form of a text expression written as DuckDB SQL, for reference queries."""
+    squeezed = f"regexp_replace(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+    return f"array_to_string(list_transform(string_split({squeezed}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"

@@ -59,13 +59,30 @@ def gold_from_forecasts(silver: DataFrame, forecasts: DataFrame) -> DataFrame:
     return with_error_columns(scored).select(*GOLD_COLUMNS)
 
 
+# Averages that are rounded are taken in decimal, so the half-up rounding sees
+# the exact mean of the stored values rather than a sum that depends on the
+# order rows were added in.
+_EXACT_MEAN = "decimal(38,12)"
+
+
+def rounded_mean(col: str, scale: int = 2):
+    """Mean of the non-null values rounded half up to ``scale`` decimals.
+
+    A group holding an infinity or NaN keeps IEEE arithmetic, so those propagate.
+    """
+    c = F.col(col)
+    special = F.count_if(c.isNotNull() & ~is_finite(c)) > 0
+    exact = F.round(F.avg(F.when(is_finite(c), c).cast(_EXACT_MEAN)), scale).cast("double")
+    return F.when(special, F.round(F.avg(c), scale)).otherwise(exact)
+
+
 def _summary(gold: DataFrame, by: str, distinct_of: str, distinct_name: str) -> DataFrame:
     agg = gold.groupBy(by).agg(
         F.count(F.lit(1)).alias("jumlah_record"),
         F.countDistinct(distinct_of).alias(distinct_name),
-        F.round(F.avg("produksi_ton"), 2).alias("avg_produksi_aktual"),
-        F.round(F.avg("prediction"), 2).alias("avg_produksi_prediksi"),
-        F.round(F.avg("persentase_error"), 2).alias("avg_error_persen"),
+        rounded_mean("produksi_ton").alias("avg_produksi_aktual"),
+        rounded_mean("prediction").alias("avg_produksi_prediksi"),
+        rounded_mean("persentase_error").alias("avg_error_persen"),
         F.sum("luas_panen_ha").alias("total_luas_panen"),
     )
     return agg.orderBy(F.col("avg_produksi_aktual").desc())

@@ -91,3 +91,93 @@ def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     gold_df = inputs.gold(spark, data_dir)
     names = publish_gold(spark, gold_df, catalog.DATABASE, workspace(spark, "gold/hasil_prediksi"))
     return catalog.table_counts(spark, names)
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_GOLD = f"({inputs.GOLD_SQL})"
+_FINITE_GOLD = (
+    f"(SELECT * FROM {_GOLD} WHERE {inputs.finite_sql('produksi_ton')} AND {inputs.finite_sql('prediction')})"
+)
+GOLD_FROM_FORECASTS_SQL = inputs.GOLD_SQL
+
+
+def _summary_sql(by: str, distinct_of: str, distinct_name: str) -> str:
+    return f"""
+SELECT {by}, count(*) AS jumlah_record, count(DISTINCT {distinct_of}) AS {distinct_name},
+       round(avg(produksi_ton), 2) AS avg_produksi_aktual, round(avg(prediction), 2) AS avg_produksi_prediksi,
+       round(avg(persentase_error), 2) AS avg_error_persen, sum(luas_panen_ha) AS total_luas_panen
+FROM {_GOLD} GROUP BY {by} ORDER BY avg_produksi_aktual DESC
+"""
+
+
+PROVINCE_SUMMARY_SQL = _summary_sql("provinsi", "komoditas", "jenis_komoditas")
+COMMODITY_SUMMARY_SQL = _summary_sql("komoditas", "provinsi", "jumlah_provinsi")
+
+ACCURACY_DISTRIBUTION_SQL = f"""
+SELECT akurasi_prediksi, count(*) AS jumlah_prediksi,
+       round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS persentase
+FROM {_GOLD} GROUP BY akurasi_prediksi
+"""
+
+_METRICS_SQL = (
+    "count(*) AS n, sqrt(avg((prediction - produksi_ton) ^ 2)) AS rmse, avg(abs(prediction - produksi_ton)) AS mae"
+)
+
+MODEL_METRICS_SQL = f"""
+SELECT {_METRICS_SQL},
+       CASE WHEN var_pop(produksi_ton) > 0 THEN 1 - avg((prediction - produksi_ton) ^ 2) / var_pop(produksi_ton) END AS r2
+FROM {_FINITE_GOLD}
+"""
+
+ACTUAL_VS_PREDICTED_SQL = f"""
+SELECT tahun, count(*) AS n, sum(produksi_ton) AS total_aktual, sum(prediction) AS total_prediksi,
+       sum(prediction) - sum(produksi_ton) AS selisih
+FROM {_FINITE_GOLD} GROUP BY tahun
+"""
+
+ACCURACY_TREND_SQL = f"""
+SELECT tahun, {_METRICS_SQL}, avg(persentase_error) AS mean_error_persen FROM {_FINITE_GOLD} GROUP BY tahun
+"""
+
+ACCURATE_SHARE_SQL = f"""
+SELECT count(*) AS n, count(*) FILTER (WHERE akurasi_prediksi IN ('Akurat', 'Sangat Akurat')) AS n_akurat,
+       count(*) FILTER (WHERE akurasi_prediksi IN ('Akurat', 'Sangat Akurat')) * 100.0 / NULLIF(count(*), 0) AS persen_akurat
+FROM {_GOLD}
+"""
+
+ACCURACY_BAND_BY_PROVINCE_SQL = f"""
+SELECT provinsi, count(*) FILTER (WHERE akurasi_prediksi = 'Sangat Akurat') AS sangat_akurat,
+       count(*) FILTER (WHERE akurasi_prediksi = 'Akurat') AS akurat,
+       count(*) FILTER (WHERE akurasi_prediksi = 'Kurang Akurat') AS kurang_akurat, count(*) AS total
+FROM {_GOLD} GROUP BY provinsi
+"""
+
+_PAIRS_SQL = f"""
+(SELECT f.metode, f.estimate_ton, s.produksi_ton FROM harvest_forecasts f
+ JOIN ({inputs.SILVER_ONE_PER_REPORT_SQL}) s USING (report_id)
+ WHERE {inputs.finite_sql('f.estimate_ton')} AND {inputs.finite_sql('s.produksi_ton')} AND s.produksi_ton > 0)
+"""
+
+FORECAST_ACCURACY_BY_METHOD_SQL = f"""
+SELECT metode, count(*) AS n, avg(abs(estimate_ton - produksi_ton)) AS mae,
+       avg(abs(estimate_ton - produksi_ton) / produksi_ton) * 100 AS mape,
+       avg(CASE WHEN abs(estimate_ton - produksi_ton) / produksi_ton < 0.2 THEN 1.0 ELSE 0.0 END) * 100 AS persen_dalam_20
+FROM {_PAIRS_SQL} GROUP BY metode
+"""
+
+FORECAST_REVISIONS_SQL = """
+SELECT report_id, count(*) AS jumlah_forecast,
+       arg_min_null(estimate_ton, (issued_at, forecast_id)) AS estimate_awal,
+       arg_max_null(estimate_ton, (issued_at, forecast_id)) AS estimate_akhir,
+       (arg_max_null(estimate_ton, (issued_at, forecast_id)) - arg_min_null(estimate_ton, (issued_at, forecast_id))) * 100.0
+         / NULLIF(arg_min_null(estimate_ton, (issued_at, forecast_id)), 0) AS perubahan_persen
+FROM harvest_forecasts GROUP BY report_id HAVING count(*) >= 2
+"""
+
+PUBLISH_CATALOG_SQL = f"""
+SELECT 'hasil_prediksi' AS table_name, count(*) AS row_count FROM {_GOLD}
+UNION ALL SELECT 'summary_provinsi', count(DISTINCT provinsi) FROM {_GOLD}
+UNION ALL SELECT 'summary_komoditas', count(*) FROM (SELECT DISTINCT komoditas FROM {_GOLD})
+UNION ALL SELECT 'akurasi_model', count(DISTINCT akurasi_prediksi) FROM {_GOLD}
+"""

@@ -63,3 +63,16 @@ def merge_csv_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     named = table.withColumn("name", F.regexp_extract("dataset", r"([^/]*)$", 1))
     files.write_text_per_group(named, workspace(spark, "export/merged_csv"), "name", "line_number")
     return table
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+MERGE_CSV_PARTS_SQL = """
+WITH l AS (SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS dataset, * FROM landing_lines),
+h AS (SELECT dataset, 1 AS line_number, regexp_replace(line, '^\\x{FEFF}', '') AS line FROM l
+      WHERE line_number = 1 QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY file_path) = 1)
+SELECT dataset, CAST(line_number AS BIGINT) AS line_number, line FROM h
+UNION ALL
+SELECT dataset, 1 + row_number() OVER (PARTITION BY dataset ORDER BY file_path, line_number), line
+FROM l WHERE line_number > 1 AND line <> ''
+"""

@@ -107,3 +107,25 @@ def score_and_publish(spark: SparkSession, data_dir: str, database: str = MODEL_
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = fit_publish_model(spark, data_dir)
     return ml.feature_importance(spark, model, ml.FEATURES)
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+
+def _bucket_sql(key: str, multiplier: int, seed: int = 42) -> str:
+    """The keyed bucket of the split and the sample: h = (pmod(key, M) * multiplier + seed) mod M, then h * h mod M mod 100."""
+    m = 2147483647
+    h = f"((((({key} % {m}) + {m}) % {m}) * {multiplier} + {seed}) % {m})"
+    return f"(({h} * {h}) % {m}) % 100"
+
+
+KEYED_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT report_id, CASE WHEN {_bucket_sql('report_id', 48271)} < 80 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT report_id FROM ({inputs.SILVER_SQL}))
+"""
+
+DOWNSAMPLE_TRAINING_SQL = f"""
+WITH t AS (SELECT report_id FROM ({KEYED_TRAIN_TEST_SPLIT_SQL}) WHERE split = 'train')
+SELECT report_id FROM t
+WHERE (SELECT count(*) FROM t) <= {DOWNSAMPLE_THRESHOLD} OR {_bucket_sql('report_id', 16807)} < 50
+"""

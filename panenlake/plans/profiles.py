@@ -40,3 +40,48 @@ def validate_district_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features found among the harvest report columns, in requested order."""
     return quality.resolved_feature_table(tables.reports(spark, data_dir), FEATURES, TARGET)
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_DOUBLES = ("luas_panen_ha", "produksi_ton", "curah_hujan_mm", "kelembapan_pct", "suhu_celsius")
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan({c}))" if c in _DOUBLES else "CAST(0 AS BIGINT)")
+    + " AS nans FROM harvest_reports"
+    for c in tables.REPORT_COLUMNS
+)
+
+DESCRIBE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max "
+    "FROM harvest_reports"
+    for c in MEASURES
+)
+
+VALIDATE_DATASET_SQL = f"""
+WITH c AS (SELECT count(*) AS r, {' + '.join(f'count(*) FILTER (WHERE {c} IS NULL)' for c in CRITICAL)} AS nulls
+           FROM harvest_reports)
+SELECT 'row_count' AS "check", r AS observed, r >= 1 AS passed FROM c
+UNION ALL SELECT 'required_columns', 0, true
+UNION ALL SELECT 'numeric_types', 1, false
+UNION ALL SELECT 'critical_nulls', nulls, nulls = 0 FROM c
+"""
+
+_PANEL_FLOATS = [c for c in tables.PANEL_COLUMNS if c.startswith(("luas", "produksi")) and not c.endswith(("2023", "2024"))]
+_PANEL_INCOMPLETE = " OR ".join([f"{c} IS NULL" for c in tables.PANEL_COLUMNS] + [f"isnan({c})" for c in _PANEL_FLOATS])
+_PANEL_NONPOSITIVE = " OR ".join(f"coalesce(luas_panen_{y} <= 0, false)" for y in tables.PANEL_YEARS)
+
+VALIDATE_DISTRICT_PANEL_SQL = f"""
+WITH c AS (SELECT count(*) AS r, count(*) FILTER (WHERE {_PANEL_INCOMPLETE}) AS inc,
+                  count(*) FILTER (WHERE {_PANEL_NONPOSITIVE}) AS nonpos,
+                  (SELECT count(*) FROM (SELECT DISTINCT * FROM district_panel)) AS dr,
+                  (SELECT count(*) FROM (SELECT DISTINCT provinsi, kabupaten_kota FROM district_panel)) AS dk
+           FROM district_panel)
+SELECT 'rows' AS "check", r AS observed, r > 0 AS passed FROM c
+UNION ALL SELECT 'repeated_rows', r - dr, r - dr = 0 FROM c
+UNION ALL SELECT 'rows_with_null', inc, inc = 0 FROM c
+UNION ALL SELECT 'nonpositive_area', nonpos, nonpos = 0 FROM c
+UNION ALL SELECT 'repeated_districts', dr - dk, dr - dk = 0 FROM c
+"""

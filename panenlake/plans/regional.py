@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panenlake.operators import reports as ops
+from panenlake.functions.text import canonical_sql
 from panenlake.plans import inputs
 from panenlake.sources import tables
 
@@ -63,3 +64,113 @@ def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_plot_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.current_plot_harvest(tables.reports(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+PRODUCTION_BY_REGION_SQL = f"""
+SELECT provinsi, count(*) AS n, sum(produksi_ton) AS total_produksi,
+       sum(produksi_ton) * 100.0 / NULLIF(sum(sum(produksi_ton)) OVER (), 0) AS share_persen
+FROM ({inputs.FINITE_SILVER_SQL}) GROUP BY provinsi
+"""
+
+PRODUCTIVITY_BY_REGION_SQL = f"""
+SELECT provinsi, count(*) AS n, sum(luas_panen_ha) AS total_luas, sum(produksi_ton) AS total_produksi,
+       sum(produksi_ton) / NULLIF(sum(luas_panen_ha), 0) AS produktivitas, avg(produktivitas) AS mean_produktivitas
+FROM ({inputs.FINITE_SILVER_SQL}) GROUP BY provinsi
+"""
+
+_DISTRICT_YIELD_SQL = f"""
+SELECT * FROM (SELECT kabupaten_kota, sum(produksi_ton) / NULLIF(sum(luas_panen_ha), 0) AS produktivitas
+               FROM ({inputs.FINITE_SILVER_SQL}) GROUP BY kabupaten_kota) WHERE produktivitas IS NOT NULL
+"""
+
+TOP_BOTTOM_DISTRICTS_SQL = f"""
+WITH y AS ({_DISTRICT_YIELD_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY produktivitas DESC, kabupaten_kota) AS t,
+                row_number() OVER (ORDER BY produktivitas ASC, kabupaten_kota) AS b FROM y)
+SELECT 'top' AS rank_group, CAST(t AS INTEGER) AS peringkat, kabupaten_kota, produktivitas FROM r WHERE t <= 5
+UNION ALL
+SELECT 'bottom', CAST(b AS INTEGER), kabupaten_kota, produktivitas FROM r WHERE b <= 5
+"""
+
+BAND_COUNTS_BY_COMMODITY_SQL = f"""
+SELECT komoditas, kategori_produktivitas, count(*) AS n,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY komoditas) AS persen
+FROM ({inputs.SILVER_SQL}) GROUP BY komoditas, kategori_produktivitas
+"""
+
+COMMODITY_MIX_BY_PROVINCE_SQL = f"""
+SELECT provinsi_kanonik, komoditas_kanonik, count(*) AS n, sum(produksi_ton) AS total_produksi,
+       sum(produksi_ton) * 100.0 / NULLIF(sum(sum(produksi_ton)) OVER (PARTITION BY provinsi_kanonik), 0) AS share_persen
+FROM ({inputs.canonical_silver_sql()}) GROUP BY provinsi_kanonik, komoditas_kanonik
+"""
+
+RANK_DISTRICTS_BY_YIELD_SQL = f"""
+SELECT provinsi_kanonik, kabupaten_kota, produktivitas,
+       CAST(rank() OVER (PARTITION BY provinsi_kanonik ORDER BY produktivitas DESC) AS INTEGER) AS peringkat
+FROM (SELECT provinsi_kanonik, kabupaten_kota, sum(produksi_ton) / NULLIF(sum(luas_panen_ha), 0) AS produktivitas
+      FROM ({inputs.canonical_silver_sql()}) GROUP BY provinsi_kanonik, kabupaten_kota)
+WHERE produktivitas IS NOT NULL
+"""
+
+ROLLING_THREE_YEAR_PRODUCTION_SQL = f"""
+SELECT provinsi_kanonik, komoditas_kanonik, tahun, total_produksi,
+       sum(total_produksi) OVER (PARTITION BY provinsi_kanonik, komoditas_kanonik ORDER BY tahun
+                                 RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS total_3_tahun
+FROM (SELECT provinsi_kanonik, komoditas_kanonik, tahun, sum(produksi_ton) AS total_produksi
+      FROM ({inputs.canonical_silver_sql()}) WHERE tahun IS NOT NULL GROUP BY ALL)
+"""
+
+PROVINCE_YOY_PRODUCTION_SQL = f"""
+WITH t AS (SELECT provinsi_kanonik, tahun, sum(produksi_ton) AS total_produksi
+           FROM ({inputs.canonical_silver_sql()}) WHERE tahun IS NOT NULL GROUP BY ALL)
+SELECT a.provinsi_kanonik, a.tahun, a.total_produksi,
+       (a.total_produksi - b.total_produksi) * 100.0 / NULLIF(b.total_produksi, 0) AS growth_persen
+FROM t a LEFT JOIN t b ON a.provinsi_kanonik = b.provinsi_kanonik AND b.tahun = a.tahun - 1
+"""
+
+RAIN_BAND_YIELD_SQL = f"""
+SELECT komoditas_kanonik, CAST(floor(curah_hujan_mm / 500) * 500 AS INTEGER) AS band_mm, count(*) AS n,
+       sum(produksi_ton) / NULLIF(sum(luas_panen_ha), 0) AS produktivitas, avg(produktivitas) AS mean_produktivitas
+FROM ({inputs.canonical_silver_sql(finite_yield=True)}) WHERE {inputs.finite_sql('curah_hujan_mm')}
+GROUP BY ALL
+"""
+
+_ONE_REPORT_SQL = "SELECT * FROM harvest_reports QUALIFY row_number() OVER (PARTITION BY report_id) = 1"
+
+HEAVY_HITTER_DISTRICTS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, kabupaten_kota) AS INTEGER) AS peringkat, kabupaten_kota,
+         count(*) AS jumlah, count(*) * 100.0 / sum(count(*)) OVER () AS persen
+  FROM ({_ONE_REPORT_SQL}) GROUP BY kabupaten_kota)
+WHERE peringkat <= 10
+"""
+
+NORMALIZE_NAMES_SQL = f"""
+SELECT 'provinsi' AS kolom, provinsi AS nilai_asli, {canonical_sql('provinsi')} AS nilai_kanonik, count(*) AS jumlah_baris
+FROM harvest_reports GROUP BY provinsi
+UNION ALL
+SELECT 'komoditas', komoditas, {canonical_sql('komoditas')}, count(*) FROM harvest_reports GROUP BY komoditas
+"""
+
+PLOT_HISTORY_SQL = f"""
+SELECT plot_id, count(*) AS jumlah_laporan, min(tahun) AS tahun_awal, max(tahun) AS tahun_akhir,
+       sum(CASE WHEN {inputs.finite_sql('produksi_ton')} THEN produksi_ton END) AS total_produksi,
+       max(reported_at) AS laporan_terakhir
+FROM ({_ONE_REPORT_SQL}) GROUP BY plot_id
+"""
+
+LATE_REPORTS_SQL = f"""
+SELECT report_id, plot_id, tahun, reported_at,
+       CAST(floor((epoch_us(reported_at) - epoch_us(make_timestamptz(tahun + 1, 1, 1, 0, 0, 0, 'UTC')))
+                  / 86400000000.0) AS INTEGER) AS hari_terlambat
+FROM ({_ONE_REPORT_SQL})
+WHERE tahun IS NOT NULL AND reported_at >= make_timestamptz(tahun + 2, 1, 1, 0, 0, 0, 'UTC')
+"""
+
+CURRENT_PLOT_HARVEST_SQL = """
+SELECT plot_id, tahun, report_id, komoditas, luas_panen_ha, produksi_ton, reported_at
+FROM harvest_reports WHERE tahun IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY plot_id, tahun ORDER BY reported_at DESC, report_id DESC) = 1
+"""

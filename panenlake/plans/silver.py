@@ -117,3 +117,33 @@ def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
     files.write_parquet(inputs.silver(spark, data_dir), dest, partition_by=("tahun",))
     back = spark.read.parquet(dest)
     return back.groupBy(F.col("tahun").cast("int").alias("tahun")).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+REFINE_LONG_SQL = inputs.SILVER_SQL
+
+_PANEL_DOUBLES = [c for c in tables.PANEL_COLUMNS if c.startswith(("luas", "produksi")) and not c.endswith(("2023", "2024"))]
+REFINE_WIDE_SQL = (
+    "SELECT * FROM (SELECT *, CAST(produksi_padi_2023 AS DOUBLE) / NULLIF(CAST(luas_panen_2023 AS DOUBLE), 0) "
+    "AS produktivitas FROM district_panel WHERE "
+    + " AND ".join([f"{c} IS NOT NULL" for c in tables.PANEL_COLUMNS] + [f"NOT isnan({c})" for c in _PANEL_DOUBLES])
+    + ") WHERE produktivitas > 0"
+)
+
+CLEANING_FUNNEL_SQL = f"""
+WITH c AS (SELECT count(*) AS rows_in,
+                  count(*) FILTER (WHERE {inputs.COMPLETE_REPORT_SQL}) AS after_incomplete,
+                  count(*) FILTER (WHERE {inputs.COMPLETE_REPORT_SQL} AND {inputs.YIELD_SQL} > 0) AS after_positive
+           FROM harvest_reports)
+SELECT rows_in, after_incomplete, after_positive, rows_in - after_incomplete AS dropped_incomplete,
+       after_incomplete - after_positive AS dropped_positive FROM c
+"""
+
+PREVIEW_SILVER_SQL = f"SELECT * FROM ({inputs.SILVER_SQL}) ORDER BY report_id LIMIT 5"
+
+DEDUPE_REPORTS_SQL = "SELECT DISTINCT * FROM harvest_reports"
+
+PARQUET_TO_CSV_SQL = "SELECT * FROM harvest_reports"
+
+PARTITIONED_SILVER_WRITE_SQL = f"SELECT tahun, count(*) AS n FROM ({inputs.SILVER_SQL}) GROUP BY tahun"

@@ -48,3 +48,42 @@ def approx_distinct_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and an estimate of distinct plots per canonical province, over all reports."""
     rows = tables.reports(spark, data_dir).select(canonical_text("provinsi").alias("provinsi_kanonik"), "plot_id")
     return stats.approx_distinct(rows, "provinsi_kanonik", "plot_id", "plots")
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_WEATHER_ROWS_SQL = (
+    f"SELECT * FROM ({inputs.canonical_silver_sql(finite_yield=True)}) "
+    f"WHERE {' AND '.join(inputs.finite_sql(c) for c in WEATHER)}"
+)
+
+
+def _corr_sql(col: str) -> str:
+    return (
+        f"CASE WHEN count(*) >= 2 AND var_pop(produktivitas) > 0 AND var_pop({col}) > 0 "
+        f"THEN corr(produktivitas, {col}) END"
+    )
+
+
+WEATHER_YIELD_CORRELATION_SQL = f"""
+SELECT komoditas_kanonik, count(*) AS n, {_corr_sql('curah_hujan_mm')} AS r_hujan,
+       {_corr_sql('kelembapan_pct')} AS r_kelembapan, {_corr_sql('suhu_celsius')} AS r_suhu
+FROM ({_WEATHER_ROWS_SQL}) GROUP BY komoditas_kanonik
+"""
+
+YIELD_ZSCORE_OUTLIERS_SQL = f"""
+WITH r AS ({inputs.canonical_silver_sql(finite_yield=True)}),
+s AS (SELECT komoditas_kanonik, avg(produktivitas) AS m, stddev_samp(produktivitas) AS sd FROM r GROUP BY 1),
+z AS (SELECT r.report_id, r.komoditas_kanonik, r.produktivitas,
+             CASE WHEN s.sd <> 0 THEN (r.produktivitas - s.m) / s.sd END AS z
+      FROM r JOIN s USING (komoditas_kanonik))
+SELECT * FROM z WHERE abs(z) > 3
+"""
+
+UNIT_SLIP_ANOMALIES_SQL = f"""
+WITH r AS ({inputs.canonical_silver_sql(finite_yield=True)}),
+m AS (SELECT komoditas_kanonik, median(produktivitas) AS median_komoditas FROM r GROUP BY 1)
+SELECT r.report_id, r.komoditas_kanonik, r.produktivitas, m.median_komoditas,
+       r.produktivitas / NULLIF(m.median_komoditas, 0) AS rasio
+FROM r JOIN m USING (komoditas_kanonik) WHERE r.produktivitas > m.median_komoditas * 100
+"""
