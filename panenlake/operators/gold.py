@@ -71,8 +71,10 @@ def rounded_mean(col: str, scale: int = 2):
     A group holding an infinity or NaN keeps IEEE arithmetic, so those propagate.
     """
     c = F.col(col)
-    special = F.count_if(c.isNotNull() & ~is_finite(c)) > 0
-    exact = F.round(F.avg(F.when(is_finite(c), c).cast(_EXACT_MEAN)), scale).cast("double")
+    as_decimal = F.when(is_finite(c), c).try_cast(_EXACT_MEAN)
+    # A value too large for the decimal also falls back to double arithmetic.
+    special = F.count_if(c.isNotNull() & (~is_finite(c) | as_decimal.isNull())) > 0
+    exact = F.round(F.avg(as_decimal), scale).cast("double")
     return F.when(special, F.round(F.avg(c), scale)).otherwise(exact)
 
 

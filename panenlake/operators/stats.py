@@ -38,8 +38,10 @@ def pearson_by_group(df: DataFrame, group: str, target: str, features: dict[str,
     n = F.count(F.lit(1))
     cols = [n.alias("n")]
     for out, c in features.items():
-        r = F.when((n >= 2) & _nonzero_variance(target, c), F.corr(target, c))
-        cols.append(r.alias(out))
+        # covar / sqrt(var * var) from the stable co-moment aggregates; try_divide
+        # keeps a constant group null instead of failing the job.
+        r = F.try_divide(F.covar_pop(target, c), F.sqrt(F.var_pop(target) * F.var_pop(c)))
+        cols.append(F.when((n >= 2) & _nonzero_variance(target, c), r).alias(out))
     return df.groupBy(group).agg(*cols)
 
 

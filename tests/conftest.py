@@ -103,3 +103,14 @@ def compare_with_sql(df, con, sql: str, rel=1e-6, abs_tol=1e-6) -> None:
     duck_rows = rel_cols.fetchall()
     assert list(df.columns) == [c for c in rel_cols.columns], f"columns differ: {df.columns} vs {rel_cols.columns}"
     assert_same_rows(spark_rows, duck_rows, rel=rel, abs_tol=abs_tol)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text that ``explain`` prints for ``df``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
