@@ -90,21 +90,26 @@ def cleaning_counts(bronze: DataFrame, production: str = "produksi_ton", area: s
 def one_per_report(df: DataFrame, key: str = "report_id") -> DataFrame:
     """Keep one row per report; resent copies are identical, so any copy will do.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so a
-    report sent many times is collapsed before the shuffle.
+    Spark plans this as an aggregate with a map-side partial step (sort-based,
+    since the kept columns include text), so a report sent many times is
+    collapsed before the shuffle and the sort can spill.
     """
     return df.dropDuplicates([key])
 
 
-def deduped_silver(bronze: DataFrame) -> DataFrame:
-    """Silver rows, one per report, with finite area and production.
+def silver_one_per_report(bronze: DataFrame) -> DataFrame:
+    """Silver rules applied to one row per report.
 
-    Dropping copies before the yield rules keeps the work proportional to
-    distinct reports. Both orders give the same rows because the rules look
-    at one row at a time and copies are identical.
+    The rules look at one row at a time and resent copies are identical, so
+    filtering first and then dropping copies gives the same rows as the other
+    order, while the filters run map-side and shrink the shuffle.
     """
-    silver = refine_long(one_per_report(bronze))
-    return silver.filter(is_finite("luas_panen_ha") & is_finite("produksi_ton"))
+    return one_per_report(refine_long(bronze))
+
+
+def deduped_silver(bronze: DataFrame) -> DataFrame:
+    """Silver rows, one per report, with finite area and production."""
+    return finite_silver(silver_one_per_report(bronze))
 
 
 def finite_silver(silver: DataFrame) -> DataFrame:

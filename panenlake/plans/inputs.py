@@ -27,7 +27,7 @@ def finite_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_one_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rules applied to one row per report."""
-    return cleaning.refine_long(cleaning.one_per_report(tables.reports(spark, data_dir)))
+    return cleaning.silver_one_per_report(tables.reports(spark, data_dir))
 
 
 def canonical_silver(spark: SparkSession, data_dir: str, finite_yield: bool = False) -> DataFrame:
