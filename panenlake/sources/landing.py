@@ -60,11 +60,11 @@ def field_count(line) -> Column:
 
 
 def unquote(field) -> Column:
-    """Remove enclosing double quotes and turn ``""`` into ``"``; an empty field is null."""
+    """Remove enclosing double quotes and turn ``""`` into ``"``; an empty field, quoted or not, is null."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(F.substring(field, 2, 2**31 - 1), '"$', "")
     value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-    return F.when(field == "", F.lit(None).cast("string")).otherwise(value)
+    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
 def layout(path) -> Column:

@@ -141,13 +141,15 @@ def test_awkward_made_up_lines(spark):
         ("bronze/pertanian/harvest_x/part-00000.csv", 3, '"Prov ""Biru""",2021, Jagung ,1.0,,2000,80,27'),
         ("bronze/pertanian/harvest_x/part-00000.csv", 4, ""),
         ("bronze/pertanian/harvest_x/part-00000.csv", 5, "Pendek,2020,Padi"),
+        ("bronze/pertanian/harvest_x/part-00000.csv", 6, '"",2022,"Padi",1,2,3,4,5'),
     ]
     df = spark.createDataFrame(rows, LANDING_SCHEMA)
     out = {r.line_number: r for r in landing.land_long(df).collect()}
-    assert set(out) == {2, 3}
+    assert set(out) == {2, 3, 6}
+    assert out[6].provinsi is None and out[6].komoditas == "Padi" and out[6].tahun == 2022
     assert out[2].provinsi == "Bukit, Raya" and out[2].luas_panen_ha is None and math.isnan(out[2].suhu_celsius)
     assert out[3].provinsi == 'Prov "Biru"' and out[3].komoditas == " Jagung " and out[3].produksi_ton is None
     bad = landing.quarantine(df).collect()
     assert [(r.line_number, r.expected_fields, r.found_fields) for r in bad] == [(5, 8, 3)]
     inv = landing.file_inventory(df).first()
-    assert inv.has_bom and inv.header_ok and inv.empty_lines == 1 and inv.data_lines == 3 and inv.malformed_lines == 1
+    assert inv.has_bom and inv.header_ok and inv.empty_lines == 1 and inv.data_lines == 4 and inv.malformed_lines == 1
