@@ -123,16 +123,29 @@ def approx_distinct(df: DataFrame, group: str, value: str, name: str, rsd: float
     return df.groupBy(group).agg(F.count(F.lit(1)).alias("n_baris"), F.approx_count_distinct(value, rsd).alias(name))
 
 
+# Rows per range partition of the exact median. Only the one or two
+# partitions holding a group's middle ranks are sorted, so this bounds the
+# largest sort any task does, however large a group is.
+MEDIAN_BLOCK_ROWS = 2_000_000
+
+
+def median_partitions(df: DataFrame, block_rows: int = MEDIAN_BLOCK_ROWS) -> int:
+    """Enough range partitions that each holds about ``block_rows`` rows, and never fewer than the shuffle width."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, -(-df.count() // block_rows))
+
+
 def exact_median(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group; the mean of the two middle values for an even count.
 
     Rows are range-partitioned on (group, value, tiebreak) and checkpointed,
     so every partition holds one contiguous slice of each group's order. A
     per-partition count locates the one or two blocks that hold the middle
-    ranks; only those blocks are ranked.
+    ranks; only those blocks are ranked. The number of partitions grows with
+    the row count, so a block stays near ``MEDIAN_BLOCK_ROWS`` rows.
     """
     spark: SparkSession = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or median_partitions(df)
     base = df.select(F.col(group).alias("_g"), F.col(value).alias("_v"), F.monotonically_increasing_id().alias("_t"))
     ranged = base.repartitionByRange(parts, "_g", "_v", "_t").withColumn("_pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)

@@ -11,8 +11,9 @@ checkpoint neither loses nor repeats input:
   after a failure writes the same table again;
 * the plot table is merged by key through ``foreachBatch``: each batch is
   reduced to one row per key and stored under its batch id, and the
-  current table keeps the latest row per key over all batches. A replayed
-  batch overwrites its own folder, so it changes nothing.
+  current table keeps the latest row per key over the last compacted
+  snapshot and the batches after it. A replayed batch overwrites its own
+  folder, so it changes nothing.
 
 Resent copies repeat the original report's ``reported_at``. A copy that
 arrives within the watermark delay is dropped by the deduplication state;
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -154,14 +156,47 @@ PLOT_ORDER = ("reported_at", "report_id")
 PLOT_VALUES = ("komoditas", "luas_panen_ha", "produksi_ton")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _latest_base(spark: SparkSession, table_dir: str):
+    """The newest compacted snapshot and the last batch id it covers, or (None, -1)."""
+    if not _exists(spark, f"{table_dir}/base"):
+        return None, -1
+    base = spark.read.parquet(f"{table_dir}/base")
+    covered = base.agg(F.max("covered")).first()[0]
+    return base.filter(F.col("covered") == covered).drop("covered"), covered
+
+
 def current_plot_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged plot table: the latest row per (plot, year) over every stored batch."""
-    log = spark.read.parquet(f"{table_dir}/batches")
-    return latest_per_key(log, PLOT_KEYS, PLOT_ORDER, PLOT_VALUES).select(*PLOT_KEYS, "report_id", *PLOT_VALUES, "reported_at")
+    """The merged plot table: the latest row per (plot, year) over the snapshot and later batches."""
+    base, covered = _latest_base(spark, table_dir)
+    log = spark.read.parquet(f"{table_dir}/batches").filter(F.col("batch_id") > covered).drop("batch_id")
+    rows = log if base is None else base.unionByName(log)
+    return latest_per_key(rows, PLOT_KEYS, PLOT_ORDER, PLOT_VALUES).select(*PLOT_KEYS, "report_id", *PLOT_VALUES, "reported_at")
+
+
+def compact_plot_table(spark: SparkSession, table_dir: str) -> None:
+    """Write the current table as a new snapshot covering every stored batch.
+
+    Each snapshot goes to its own folder, so readers of the previous one are
+    never disturbed; later reads skip the batches it covers.
+    """
+    last = spark.read.parquet(f"{table_dir}/batches").agg(F.max("batch_id")).first()[0]
+    _, covered = _latest_base(spark, table_dir)
+    if last is None or last <= covered:
+        return
+    snapshot = current_plot_table(spark, table_dir)
+    snapshot.write.mode("overwrite").parquet(f"{table_dir}/base/covered={last}")
 
 
 def upsert_plots(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, pattern: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 1, compact: bool = True) -> DataFrame:
     """Merge arriving reports into the plot table keyed by (plot, year); a newer report replaces an older one."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -172,4 +207,6 @@ def upsert_plots(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
     stream = report_stream(spark, source_dir, pattern, files_per_trigger)
     query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch).trigger(availableNow=True).start()
     run_until_caught_up(query)
+    if compact:
+        compact_plot_table(spark, table_dir)
     return current_plot_table(spark, table_dir)
