@@ -55,3 +55,20 @@ def canonical_sql(expr: str) -> str:
     """The canonical form of a text expression written as DuckDB SQL, for reference queries."""
     squeezed = f"regexp_replace(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
     return f"array_to_string(list_transform(string_split({squeezed}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+
+
+def district_name_sql(expr: str) -> str:
+    """:func:`district_name` written as DuckDB SQL, for reference queries."""
+    stripped = (
+        f"regexp_replace(regexp_replace(regexp_replace({expr}, '(?i)^kota\\s', ''), '(?i)^kab\\.\\s', ''), "
+        "'(?i)\\s\\(kota\\)$', '')"
+    )
+    return canonical_sql(stripped)
+
+
+def district_type_sql(expr: str) -> str:
+    """:func:`district_type` written as DuckDB SQL, for reference queries."""
+    return (
+        f"CASE WHEN {expr} IS NULL THEN NULL WHEN regexp_matches({expr}, '(?i)^kota\\s') "
+        f"OR regexp_matches({expr}, '(?i)\\s\\(kota\\)$') THEN 'kota' ELSE 'kabupaten' END"
+    )

@@ -170,9 +170,9 @@ def accuracy_band_by_province(gold: DataFrame) -> DataFrame:
     )
 
 
-def forecast_pairs(silver_one_per_report: DataFrame, forecasts: DataFrame) -> DataFrame:
+def forecast_pairs(silver_one_per_report: DataFrame, forecasts: DataFrame, keep=()) -> DataFrame:
     """Every forecast with its report's production, for finite estimates and positive finite production."""
-    reports = silver_one_per_report.select("report_id", "produksi_ton")
+    reports = silver_one_per_report.select("report_id", "produksi_ton", *keep)
     pairs = forecasts.select("report_id", "metode", "estimate_ton").join(reports, "report_id")
     return pairs.filter(is_finite("estimate_ton") & is_finite("produksi_ton") & (F.col("produksi_ton") > 0))
 
@@ -189,6 +189,19 @@ def forecast_accuracy_by_method(pairs: DataFrame) -> DataFrame:
     )
 
 
+def forecast_bias(pairs: DataFrame, by=("provinsi_kanonik", "metode")) -> DataFrame:
+    """Signed forecast error per group: mean (estimate - production) / production in percent, and the over-forecast share.
+
+    A positive bias means forecasts run above what was harvested.
+    """
+    signed = (F.col("estimate_ton") - F.col("produksi_ton")) / F.col("produksi_ton") * F.lit(100.0)
+    return pairs.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(signed).alias("bias_persen"),
+        (F.avg(F.when(F.col("estimate_ton") > F.col("produksi_ton"), 1.0).otherwise(0.0)) * F.lit(100.0)).alias("persen_lebih"),
+    )
+
+
 def approx_median_error_by_method(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per method: exact pair count and an approximate median absolute percentage error."""
     ape = absolute_error("estimate_ton", "produksi_ton") * F.lit(100.0) / F.col("produksi_ton")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panenlake.functions.text import canonical_sql, canonical_text
 from panenlake.operators import gold as ops
 from panenlake.plans import catalog, inputs
 from panenlake.session import workspace
@@ -71,6 +72,13 @@ def approx_median_error_by_method(spark: SparkSession, data_dir: str) -> DataFra
     return ops.approx_median_error_by_method(_pairs(spark, data_dir))
 
 
+def forecast_bias_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where issued forecasts run high or low: signed error per canonical province and method."""
+    silver = inputs.silver_one_per_report(spark, data_dir).withColumn("provinsi_kanonik", canonical_text("provinsi"))
+    pairs = ops.forecast_pairs(silver, tables.forecasts(spark, data_dir), keep=("provinsi_kanonik",))
+    return ops.forecast_bias(pairs)
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.forecast_revisions(tables.forecasts(spark, data_dir))
 
@@ -181,3 +189,12 @@ UNION ALL SELECT 'summary_provinsi', count(DISTINCT provinsi) FROM {_GOLD}
 UNION ALL SELECT 'summary_komoditas', count(*) FROM (SELECT DISTINCT komoditas FROM {_GOLD})
 UNION ALL SELECT 'akurasi_model', count(DISTINCT akurasi_prediksi) FROM {_GOLD}
 """
+
+FORECAST_BIAS_BY_PROVINCE_SQL = f"""
+SELECT {canonical_sql('s.provinsi')} AS provinsi_kanonik, f.metode, count(*) AS n,
+       avg((f.estimate_ton - s.produksi_ton) / s.produksi_ton * 100) AS bias_persen,
+       avg(CASE WHEN f.estimate_ton > s.produksi_ton THEN 1.0 ELSE 0.0 END) * 100 AS persen_lebih
+FROM harvest_forecasts f JOIN ({inputs.SILVER_ONE_PER_REPORT_SQL}) s USING (report_id)
+WHERE {inputs.finite_sql('f.estimate_ton')} AND {inputs.finite_sql('s.produksi_ton')} AND s.produksi_ton > 0
+GROUP BY ALL
+"""
