@@ -52,6 +52,11 @@ def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in seen])
 
 
+def round_measures(df: DataFrame, cols: Sequence[str], scale: int = 2) -> DataFrame:
+    """Round the given measure columns half up to ``scale`` decimals, after any aggregation."""
+    return df.withColumns({c: F.round(F.col(f"`{c}`"), scale) for c in cols})
+
+
 def refine_long(bronze: DataFrame, band: bool = True) -> DataFrame:
     """Silver long table: complete rows with a positive yield, plus the yield band.
 

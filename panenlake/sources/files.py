@@ -91,6 +91,24 @@ def write_parquet_single(df: DataFrame, path: str) -> None:
     write_parquet(df.repartition(1), path)
 
 
+def ingest_bronze(spark: SparkSession, source: str, dest: str) -> int:
+    """Land raw headed CSV in the Bronze layer with every value kept as text, and confirm the row count.
+
+    Nothing is typed or cleaned on the way in, so Bronze holds the values as
+    they arrived; the count comes back from the written copy.
+    """
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(source)
+    write_parquet(raw, dest)
+    return spark.read.parquet(dest).count()
+
+
+def merge_csv_files(spark: SparkSession, source: str, dest: str) -> DataFrame:
+    """Merge a CSV dataset's part files into one headed file whose header appears once."""
+    df = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(source)
+    write_csv_single(df, dest)
+    return read_csv(spark, dest, df.schema)
+
+
 def parquet_to_csv(spark: SparkSession, source: str, dest: str, single_file: bool = False) -> DataFrame:
     """Convert a Parquet dataset to headed CSV and return the rows read back with the source schema."""
     df = spark.read.parquet(source)

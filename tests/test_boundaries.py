@@ -223,3 +223,17 @@ def test_productivity_is_null_for_zero_area(spark):
     assert [r.p for r in cleaning.with_productivity(df, name="p").select("p").collect()] == [None, None]
     assert cleaning.keep_positive(cleaning.with_productivity(df)).count() == 0
     assert df.filter(F.lit(True)).count() == 2
+
+
+def test_round_measures_half_up(spark):
+    df = spark.createDataFrame([(2.675, 1.005, -0.125)], "a double, b double, c double")
+    row = cleaning.round_measures(df, ["a", "b", "c"]).first()
+    assert (row.a, row.b, row.c) == (2.68, 1.01, -0.13)
+
+
+def test_vector_renders_as_text(spark):
+    from pyspark.ml.linalg import Vectors
+
+    df = spark.createDataFrame([(Vectors.dense([1.5, 2.0]),)], ["features"])
+    assert df.select(ml.vector_to_string().alias("s")).first().s == "[1.5,2.0]"
+    assert ml.drop_features(df).columns == []

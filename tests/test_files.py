@@ -65,3 +65,27 @@ def test_partitioned_write_prunes_folders(spark, sf01):
     assert folders and all(f.startswith("tahun=") for f in folders)
     plan = plan_text(spark.read.parquet(dest).filter("tahun = 2020"))
     assert "PartitionFilters: [isnotnull(tahun" in plan and "= 2020)" in plan
+
+
+def test_ingest_bronze_keeps_text_and_counts(spark):
+    src = f"{_scratch()}/raw"
+    # Made-up raw rows with a leading zero and spaces that typing would lose.
+    df = spark.createDataFrame([("007", " 1.50 ", "a,b"), ("8", "2", "")], "kode string, nilai string, catatan string")
+    files.write_csv(df.repartition(2), src)
+    dest = f"{_scratch()}/bronze"
+    assert files.ingest_bronze(spark, src, dest) == 2
+    back = spark.read.parquet(dest)
+    assert dict(back.dtypes) == {"kode": "string", "nilai": "string", "catatan": "string"}
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_merge_csv_files_one_header(spark):
+    src, dest = f"{_scratch()}/parts", f"{_scratch()}/merged"
+    files.write_csv(spark.range(50).selectExpr("CAST(id AS STRING) AS id").repartition(4), src)
+    merged = files.merge_csv_files(spark, src, dest)
+    parts = glob.glob(os.path.join(dest, "part-*.csv"))
+    assert len(parts) == 1
+    with open(parts[0], encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines.count("id") == 1 and len(lines) == 51
+    assert merged.count() == 50
