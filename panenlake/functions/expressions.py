@@ -96,3 +96,21 @@ def hash_bucket(key, multiplier: int, seed: int = 42, buckets: int = 100) -> Col
 def string_key(col) -> Column:
     """A 64-bit integer key for a non-integer column, for use with :func:`hash_bucket`."""
     return F.xxhash64(as_column(col))
+
+
+# 1970-01-05, the first Monday after the Unix epoch, in microseconds.
+_FIRST_MONDAY_MICROS = 4 * 86_400_000_000
+_WEEK_MICROS = 7 * 86_400_000_000
+
+
+def utc_week_start(ts) -> Column:
+    """The Monday 00:00 UTC that starts the week of ``ts``, whatever the session time zone."""
+    since = F.unix_micros(as_column(ts)) - F.lit(_FIRST_MONDAY_MICROS)
+    weeks = F.floor(since / F.lit(_WEEK_MICROS))
+    return F.timestamp_micros(weeks * F.lit(_WEEK_MICROS) + F.lit(_FIRST_MONDAY_MICROS))
+
+
+def utc_month_start(ts) -> Column:
+    """The first day of the UTC calendar month of ``ts``, as a date."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(as_column(ts)) / F.lit(86_400)).cast("int"))
+    return F.trunc(day, "month")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panenlake.functions.expressions import is_finite
+from panenlake.functions.expressions import is_finite, utc_month_start, utc_week_start
 from panenlake.functions.text import canonical_text
 from panenlake.operators import cleaning
 from panenlake.operators.reports import LATE_COLUMNS, latest_per_key, with_lateness
@@ -126,7 +126,7 @@ def weekly_counts(spark: SparkSession, source_dir: str, rows_paths: StreamPaths,
     dropped. Neither uses a watermark to close weeks, so a late row still
     counts in its own week.
     """
-    week = F.date_trunc("week", "reported_at").alias("minggu")
+    week = utc_week_start("reported_at").alias("minggu")
     rows = report_stream(spark, source_dir, pattern).groupBy(week, "sumber").agg(F.count(F.lit(1)).alias("jumlah_baris"))
     distinct = drop_resent(report_stream(spark, source_dir, pattern)).groupBy(week, "sumber").agg(
         F.count(F.lit(1)).alias("jumlah_laporan")
@@ -143,7 +143,7 @@ def weekly_counts(spark: SparkSession, source_dir: str, rows_paths: StreamPaths,
 def monthly_production(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str | None = None) -> DataFrame:
     """Running rows and production per (canonical province, month of reporting) over streamed Silver rows."""
     rows = silver_rows(report_stream(spark, source_dir, pattern)).filter(is_finite("produksi_ton"))
-    month = F.to_date(F.date_trunc("month", "reported_at")).alias("bulan")
+    month = utc_month_start("reported_at").alias("bulan")
     agg = rows.groupBy(canonical_text("provinsi").alias("provinsi_kanonik"), month).agg(
         F.count(F.lit(1)).alias("n"), F.sum("produksi_ton").alias("total_produksi")
     )

@@ -237,3 +237,22 @@ def test_vector_renders_as_text(spark):
     df = spark.createDataFrame([(Vectors.dense([1.5, 2.0]),)], ["features"])
     assert df.select(ml.vector_to_string().alias("s")).first().s == "[1.5,2.0]"
     assert ml.drop_features(df).columns == []
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Jakarta"])
+def test_week_and_month_are_utc_in_any_session_zone(spark, zone):
+    from datetime import date, datetime, timezone
+
+    from panenlake.functions.expressions import utc_month_start, utc_week_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.sql("SELECT TIMESTAMP '2024-03-31 23:30:00 UTC' AS ts UNION ALL SELECT TIMESTAMP '1969-12-31 12:00:00 UTC'")
+        rows = df.select(F.unix_micros(utc_week_start("ts")).alias("w"), utc_month_start("ts").alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    monday = datetime(2024, 3, 25, tzinfo=timezone.utc).timestamp() * 1_000_000
+    assert rows[0].w == monday and rows[0].m == date(2024, 3, 1)
+    assert rows[1].w == datetime(1969, 12, 29, tzinfo=timezone.utc).timestamp() * 1_000_000
+    assert rows[1].m == date(1969, 12, 1)
