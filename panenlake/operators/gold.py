@@ -7,7 +7,7 @@ model's output. The error columns, metrics and summaries below only need
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panenlake.functions.expressions import (
@@ -103,11 +103,12 @@ def commodity_summary(gold: DataFrame) -> DataFrame:
 def accuracy_distribution(gold: DataFrame) -> DataFrame:
     """Rows per accuracy band and their percentage of all rows, rounded half up to 2 decimals.
 
-    The total is a window over the grouped result, which has at most three
-    rows, instead of a second scan of Gold.
+    The total is a scalar subquery over the grouped result, for which Spark
+    reuses the grouping's shuffle instead of scanning Gold a second time.
     """
     counts = gold.groupBy("akurasi_prediksi").agg(F.count(F.lit(1)).alias("jumlah_prediksi"))
-    share = F.col("jumlah_prediksi").cast("double") * F.lit(100.0) / F.sum("jumlah_prediksi").over(Window.partitionBy())
+    total = counts.agg(F.sum("jumlah_prediksi")).scalar()
+    share = F.col("jumlah_prediksi").cast("double") * F.lit(100.0) / total
     return counts.select("akurasi_prediksi", "jumlah_prediksi", F.round(share, 2).alias("persentase"))
 
 

@@ -5,6 +5,12 @@ window never sees more rows than there are groups (provinces, districts,
 commodities, years). Grouping uses Spark's partial aggregation: each task
 combines its own rows before the shuffle, which keeps a hot district or
 commodity from landing whole in one task.
+
+No report sends all of its groups to one task. A share of the whole table
+divides by a scalar subquery over the grouped result (Spark reuses the
+grouping's shuffle for it), and top-k reports use ``orderBy().limit(k)``,
+which keeps k rows per task and merges only those; ranks are then numbered
+over at most k rows.
 """
 
 from __future__ import annotations
@@ -17,16 +23,20 @@ from panenlake.functions.text import canonical_text
 from panenlake.operators.cleaning import one_per_report, weighted_yield
 
 
-def _share(col: str, total_over: Window | None = None):
-    """col * 100 / the column's total over ``total_over`` (the whole, already aggregated, table)."""
-    w = total_over if total_over is not None else Window.partitionBy()
-    return safe_ratio(F.col(col) * F.lit(100.0), F.sum(col).over(w))
+def _share(col: str, per: Window):
+    """col * 100 / the column's total within each window partition ``per``."""
+    return safe_ratio(F.col(col) * F.lit(100.0), F.sum(col).over(per))
+
+
+def _share_of_all(grouped: DataFrame, col: str):
+    """col * 100 / the column's total over the whole grouped table, as a scalar subquery."""
+    return safe_ratio(F.col(col) * F.lit(100.0), grouped.agg(F.sum(col)).scalar())
 
 
 def production_by_region(silver: DataFrame, by: str = "provinsi") -> DataFrame:
     """Total production per region and its share of the overall total."""
     agg = silver.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.sum("produksi_ton").alias("total_produksi"))
-    return agg.select(by, "n", "total_produksi", _share("total_produksi").alias("share_persen"))
+    return agg.select(by, "n", "total_produksi", _share_of_all(agg, "total_produksi").alias("share_persen"))
 
 
 def productivity_by_region(silver: DataFrame, by: str = "provinsi") -> DataFrame:
@@ -44,18 +54,20 @@ def sort_descending(df: DataFrame, by: str, ties=()) -> DataFrame:
     return df.orderBy(F.col(by).desc(), *ties)
 
 
-def top_bottom(df: DataFrame, key: str, measure: str, k: int = 5) -> DataFrame:
-    """The k highest and k lowest rows by ``measure``, ties broken by ``key`` ascending.
+def _first_k(df: DataFrame, order: list, k: int, label: str, cols: list[str]) -> DataFrame:
+    """The first k rows of ``df`` in ``order``, numbered 1..k as ``peringkat``.
 
-    ``df`` is one row per group; both rankings are windows over that small table.
+    The limit runs as a distributed top-k; the numbering window then sees at most k rows.
     """
-    top = Window.orderBy(F.col(measure).desc(), F.col(key).asc())
-    bottom = Window.orderBy(F.col(measure).asc(), F.col(key).asc())
-    ranked = df.select(key, measure, F.row_number().over(top).alias("_top"), F.row_number().over(bottom).alias("_bottom"))
-    tops = ranked.filter(F.col("_top") <= k).select(F.lit("top").alias("rank_group"), F.col("_top").alias("peringkat"), key, measure)
-    bottoms = ranked.filter(F.col("_bottom") <= k).select(
-        F.lit("bottom").alias("rank_group"), F.col("_bottom").alias("peringkat"), key, measure
-    )
+    first = df.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
+    return first.select(F.lit(label).alias("rank_group"), rank.alias("peringkat"), *cols)
+
+
+def top_bottom(df: DataFrame, key: str, measure: str, k: int = 5) -> DataFrame:
+    """The k highest and k lowest rows by ``measure``, ties broken by ``key`` ascending."""
+    tops = _first_k(df, [F.col(measure).desc(), F.col(key).asc()], k, "top", [key, measure])
+    bottoms = _first_k(df, [F.col(measure).asc(), F.col(key).asc()], k, "bottom", [key, measure])
     return tops.unionByName(bottoms)
 
 
@@ -134,11 +146,10 @@ def heavy_hitter_districts(reports: DataFrame, k: int = 10) -> DataFrame:
     counts = one_per_report(reports.select("report_id", "kabupaten_kota")).groupBy("kabupaten_kota").agg(
         F.count(F.lit(1)).alias("jumlah")
     )
-    w = Window.orderBy(F.col("jumlah").desc(), F.col("kabupaten_kota").asc())
-    ranked = counts.select(
-        F.row_number().over(w).alias("peringkat"), "kabupaten_kota", "jumlah", _share("jumlah").alias("persen")
-    )
-    return ranked.filter(F.col("peringkat") <= k)
+    shared = counts.select("kabupaten_kota", "jumlah", _share_of_all(counts, "jumlah").alias("persen"))
+    ranked = _first_k(shared, [F.col("jumlah").desc(), F.col("kabupaten_kota").asc()], k, "top",
+                      ["kabupaten_kota", "jumlah", "persen"])
+    return ranked.drop("rank_group")
 
 
 def normalize_names(reports: DataFrame, cols=("provinsi", "komoditas")) -> DataFrame:
