@@ -45,6 +45,12 @@ def productivity_band(col="produktivitas", high=HIGH_YIELD, medium=MEDIUM_YIELD)
     return F.when(c >= high, F.lit(BAND_HIGH)).when(c >= medium, F.lit(BAND_MEDIUM)).otherwise(F.lit(BAND_LOW))
 
 
+def days_between(start, end) -> Column:
+    """Days from ``start`` to ``end`` as a double, from the timestamps' microseconds; null if either is null."""
+    micros = F.unix_micros(as_column(end)) - F.unix_micros(as_column(start))
+    return micros / F.lit(86_400_000_000.0)
+
+
 def absolute_error(actual, predicted) -> Column:
     return F.abs(as_column(actual) - as_column(predicted))
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from panenlake.functions.expressions import (
     ACCURATE,
+    ACCURATE_CUT,
     LESS_ACCURATE,
     VERY_ACCURATE,
+    VERY_ACCURATE_CUT,
     absolute_error,
     accuracy_band,
+    days_between,
     error_fraction,
     is_finite,
     percentage_error,
@@ -171,10 +174,13 @@ def accuracy_band_by_province(gold: DataFrame) -> DataFrame:
     )
 
 
-def forecast_pairs(silver_one_per_report: DataFrame, forecasts: DataFrame, keep=()) -> DataFrame:
-    """Every forecast with its report's production, for finite estimates and positive finite production."""
+def forecast_pairs(silver_one_per_report: DataFrame, forecasts: DataFrame, keep=(), forecast_keep=()) -> DataFrame:
+    """Every forecast with its report's production, for finite estimates and positive finite production.
+
+    ``keep`` names report columns and ``forecast_keep`` forecast columns to carry along.
+    """
     reports = silver_one_per_report.select("report_id", "produksi_ton", *keep)
-    pairs = forecasts.select("report_id", "metode", "estimate_ton").join(reports, "report_id")
+    pairs = forecasts.select("report_id", "metode", "estimate_ton", *forecast_keep).join(reports, "report_id")
     return pairs.filter(is_finite("estimate_ton") & is_finite("produksi_ton") & (F.col("produksi_ton") > 0))
 
 
@@ -203,6 +209,65 @@ def forecast_bias(pairs: DataFrame, by=("provinsi_kanonik", "metode")) -> DataFr
     )
 
 
+# Lead-time bands of a forecast, in days from its issue to the report's
+# arrival: the lower bounds of every band after the first, which starts at 0.
+LEAD_EDGES_DAYS = (60, 90, 120, 150)
+ALL_BANDS = "semua"
+
+
+def lead_band_labels(edges=LEAD_EDGES_DAYS) -> list[str]:
+    """Labels of the bands that ``edges`` cut: '< a hari', 'a-b hari', ..., '>= z hari'."""
+    bounds = list(edges)
+    middle = [f"{lo}-{hi} hari" for lo, hi in zip(bounds, bounds[1:])]
+    return [f"< {bounds[0]} hari", *middle, f">= {bounds[-1]} hari"]
+
+
+def lead_band_index(days, edges=LEAD_EDGES_DAYS):
+    """The number of edges at or below ``days``: 0 for the first band; null for a null lead."""
+    c = F.col(days) if isinstance(days, str) else days
+    index = F.lit(0)
+    for edge in edges:
+        index = index + (c >= F.lit(float(edge))).cast("int")
+    return index
+
+
+def forecast_lead_time(pairs: DataFrame, edges=LEAD_EDGES_DAYS, issued: str = "issued_at",
+                       arrived: str = "reported_at") -> DataFrame:
+    """Per method and lead-time band, and per method over all bands: lead days and forecast accuracy.
+
+    ``pairs`` are forecasts beside their report's production, with the issue
+    time of the forecast and the arrival time of the report; a reissued
+    forecast counts on its own, with its own lead. The all-bands row of a
+    method has ``pita_lead`` 'semua' and a null ``urutan_pita``. The rollup
+    aggregates map-side into a handful of groups, so the shuffle is tiny
+    however large one method or band is.
+    """
+    frac = error_fraction("produksi_ton", "estimate_ton")
+    signed = (F.col("estimate_ton") - F.col("produksi_ton")) / F.col("produksi_ton") * F.lit(100.0)
+    banded = pairs.withColumn("lead_hari", days_between(issued, arrived)).withColumn(
+        "urutan_pita", lead_band_index("lead_hari", edges)
+    )
+    rolled = banded.rollup("metode", "urutan_pita").agg(
+        F.grouping("metode").alias("_all_methods"),
+        F.grouping("urutan_pita").alias("_all_bands"),
+        F.count(F.lit(1)).alias("n"),
+        F.avg("lead_hari").alias("rata_lead_hari"),
+        F.min("lead_hari").alias("min_lead_hari"),
+        F.max("lead_hari").alias("maks_lead_hari"),
+        (F.avg(frac) * F.lit(100.0)).alias("mape"),
+        (F.avg(F.when(frac < VERY_ACCURATE_CUT, 1.0).otherwise(0.0)) * F.lit(100.0)).alias("persen_dalam_10"),
+        (F.avg(F.when(frac < ACCURATE_CUT, 1.0).otherwise(0.0)) * F.lit(100.0)).alias("persen_dalam_20"),
+        F.avg(signed).alias("bias_persen"),
+    )
+    band = F.when(F.col("_all_bands") == 1, F.lit(ALL_BANDS))
+    for index, label in enumerate(lead_band_labels(edges)):
+        band = band.when(F.col("urutan_pita") == index, F.lit(label))
+    return rolled.filter(F.col("_all_methods") == 0).select(
+        "metode", band.alias("pita_lead"), "urutan_pita", "n", "rata_lead_hari", "min_lead_hari", "maks_lead_hari",
+        "mape", "persen_dalam_10", "persen_dalam_20", "bias_persen",
+    )
+
+
 def approx_median_error_by_method(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per method: exact pair count and an approximate median absolute percentage error."""
     ape = absolute_error("estimate_ton", "produksi_ton") * F.lit(100.0) / F.col("produksi_ton")

@@ -79,6 +79,15 @@ def forecast_bias_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.forecast_bias(pairs)
 
 
+def forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How forecast accuracy changes with the days between a forecast's issue and its report's arrival, per method."""
+    pairs = ops.forecast_pairs(
+        inputs.silver_one_per_report(spark, data_dir), tables.forecasts(spark, data_dir),
+        keep=("reported_at",), forecast_keep=("issued_at",),
+    )
+    return ops.forecast_lead_time(pairs)
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.forecast_revisions(tables.forecasts(spark, data_dir))
 
@@ -198,3 +207,25 @@ FROM harvest_forecasts f JOIN ({inputs.SILVER_ONE_PER_REPORT_SQL}) s USING (repo
 WHERE {inputs.finite_sql('f.estimate_ton')} AND {inputs.finite_sql('s.produksi_ton')} AND s.produksi_ton > 0
 GROUP BY ALL
 """
+
+_LEAD_SQL = "(epoch_us(s.reported_at) - epoch_us(f.issued_at)) / 86400000000.0"
+_LEAD_INDEX_SQL = " + ".join(f"CASE WHEN lead_hari >= {float(e)} THEN 1 ELSE 0 END" for e in ops.LEAD_EDGES_DAYS)
+_LEAD_LABELS_SQL = "[" + ", ".join(f"'{label}'" for label in ops.lead_band_labels()) + "]"
+_FRACTION_OF_PAIR_SQL = "abs(estimate_ton - produksi_ton) / produksi_ton"
+
+FORECAST_LEAD_TIME_SQL = f"""
+SELECT metode,
+       CASE WHEN grouping(urutan_pita) = 1 THEN '{ops.ALL_BANDS}' ELSE {_LEAD_LABELS_SQL}[urutan_pita + 1] END AS pita_lead,
+       urutan_pita, count(*) AS n, avg(lead_hari) AS rata_lead_hari, min(lead_hari) AS min_lead_hari,
+       max(lead_hari) AS maks_lead_hari, avg({_FRACTION_OF_PAIR_SQL}) * 100 AS mape,
+       avg(CASE WHEN {_FRACTION_OF_PAIR_SQL} < 0.1 THEN 1.0 ELSE 0.0 END) * 100 AS persen_dalam_10,
+       avg(CASE WHEN {_FRACTION_OF_PAIR_SQL} < 0.2 THEN 1.0 ELSE 0.0 END) * 100 AS persen_dalam_20,
+       avg((estimate_ton - produksi_ton) / produksi_ton * 100) AS bias_persen
+FROM (
+  SELECT *, {_LEAD_INDEX_SQL} AS urutan_pita FROM (
+    SELECT f.metode, f.estimate_ton, s.produksi_ton, {_LEAD_SQL} AS lead_hari
+    FROM harvest_forecasts f JOIN ({inputs.SILVER_ONE_PER_REPORT_SQL}) s USING (report_id)
+    WHERE {inputs.finite_sql('f.estimate_ton')} AND {inputs.finite_sql('s.produksi_ton')} AND s.produksi_ton > 0))
+GROUP BY ROLLUP (metode, urutan_pita)
+HAVING grouping(metode) = 0
+"""

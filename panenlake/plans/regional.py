@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panenlake.functions.expressions import is_finite
+from panenlake.functions.text import canonical_sql, district_name_sql, district_type_sql
+from panenlake.operators import cleaning, plots
 from panenlake.operators import reports as ops
-from panenlake.functions.text import canonical_sql
 from panenlake.plans import inputs
 from panenlake.sources import tables
 
@@ -66,6 +68,21 @@ def current_plot_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.current_plot_harvest(tables.reports(spark, data_dir))
 
 
+def plot_yield_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plot, the spread of yearly yields, flagging plots whose reports swing implausibly.
+
+    The rows are Silver reports with finite measures and yield. They are
+    hash-partitioned on plot_id once; dropping resent copies (keyed on plot
+    and report, since copies are identical), the per-year and the per-plot
+    aggregates all reuse that partitioning, so the job shuffles once. No
+    plot is large: the hot district spreads over many plots.
+    """
+    rows = cleaning.finite_silver(inputs.silver(spark, data_dir)).filter(is_finite("produktivitas"))
+    narrow = rows.select("report_id", "plot_id", "tahun", "provinsi", "kabupaten_kota", "komoditas", "produktivitas")
+    one_per_report = narrow.repartition("plot_id").dropDuplicates(["plot_id", "report_id"])
+    return plots.plot_yield_stability(one_per_report)
+
+
 # Reference SQL (DuckDB, tables as views under their own names).
 
 PRODUCTION_BY_REGION_SQL = f"""
@@ -174,3 +191,24 @@ SELECT plot_id, tahun, report_id, komoditas, luas_panen_ha, produksi_ton, report
 FROM harvest_reports WHERE tahun IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY plot_id, tahun ORDER BY reported_at DESC, report_id DESC) = 1
 """
+
+_PLOT_YEARS_SQL = f"""
+SELECT plot_id, tahun, count(*) AS n_laporan, avg(produktivitas) AS produktivitas,
+       min(provinsi_kanonik) AS provinsi_kanonik, min({district_name_sql('kabupaten_kota')}) AS nama_kabupaten,
+       min({district_type_sql('kabupaten_kota')}) AS jenis_kabupaten, min(komoditas_kanonik) AS komoditas_kanonik
+FROM ({inputs.canonical_silver_sql(finite_yield=True)}) GROUP BY plot_id, tahun
+"""
+
+PLOT_YIELD_STABILITY_SQL = f"""
+SELECT plot_id, min(provinsi_kanonik) AS provinsi_kanonik, min(nama_kabupaten) AS nama_kabupaten,
+       min(jenis_kabupaten) AS jenis_kabupaten, min(komoditas_kanonik) AS komoditas_kanonik,
+       count(*) AS jumlah_tahun, CAST(sum(n_laporan) AS BIGINT) AS jumlah_laporan,
+       min(tahun) AS tahun_awal, max(tahun) AS tahun_akhir,
+       min(produktivitas) AS produktivitas_min, (list(tahun ORDER BY produktivitas, tahun))[1] AS tahun_min,
+       max(produktivitas) AS produktivitas_maks, (list(tahun ORDER BY produktivitas DESC, tahun))[1] AS tahun_maks,
+       avg(produktivitas) AS produktivitas_rata, stddev_samp(produktivitas) AS simpangan_baku,
+       stddev_samp(produktivitas) / NULLIF(avg(produktivitas), 0) AS koefisien_variasi,
+       max(produktivitas) / NULLIF(min(produktivitas), 0) AS rasio_maks_min,
+       max(produktivitas) / NULLIF(min(produktivitas), 0) >= {plots.SWING_RATIO} AS ayunan_tak_wajar
+FROM ({_PLOT_YEARS_SQL}) GROUP BY plot_id
+"""
