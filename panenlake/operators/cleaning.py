@@ -66,18 +66,29 @@ def refine_long(bronze: DataFrame, band: bool = True) -> DataFrame:
     return with_productivity_band(silver) if band else silver
 
 
-def cleaning_counts(bronze: DataFrame, production: str = "produksi_ton", area: str = "luas_panen_ha") -> DataFrame:
-    """Rows at the start, after the completeness rule and after the yield rule, in one pass.
-
-    All three counts come from a single aggregate over one scan.
-    """
+def complete_row(df: DataFrame):
+    """True where no column of ``df`` is null and no floating column is NaN: the rows ``drop_incomplete`` keeps."""
     complete = F.lit(True)
-    for field in bronze.schema.fields:
+    for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         ok = c.isNotNull()
         if field.dataType.typeName() in ("double", "float"):
             ok = ok & ~F.isnan(c)
         complete = complete & ok
+    return complete
+
+
+def passes_silver(df: DataFrame, production: str = "produksi_ton", area: str = "luas_panen_ha"):
+    """True where the row would reach the Silver long table: complete, with a positive yield."""
+    return complete_row(df) & F.coalesce(productivity(production, area) > 0, F.lit(False))
+
+
+def cleaning_counts(bronze: DataFrame, production: str = "produksi_ton", area: str = "luas_panen_ha") -> DataFrame:
+    """Rows at the start, after the completeness rule and after the yield rule, in one pass.
+
+    All three counts come from a single aggregate over one scan.
+    """
+    complete = complete_row(bronze)
     positive = complete & (productivity(production, area) > 0)
     return bronze.agg(
         F.count(F.lit(1)).alias("rows_in"),

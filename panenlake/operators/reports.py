@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panenlake.functions.expressions import is_finite, safe_ratio
 from panenlake.functions.text import canonical_text
-from panenlake.operators.cleaning import one_per_report, weighted_yield
+from panenlake.operators.cleaning import one_per_report, passes_silver, weighted_yield
 
 
 def _share(col: str, per: Window):
@@ -204,6 +204,34 @@ def late_reports(reports: DataFrame) -> DataFrame:
     return flagged.filter("is_late").select(*LATE_COLUMNS)
 
 
+def channel_quality(reports: DataFrame, channel: str = "sumber") -> DataFrame:
+    """Per intake channel: rows, distinct reports, and the shares of its reports resent, late and kept by Silver.
+
+    A report's copies are identical, so the flags are computed per row and
+    collapsed per (report, channel) with fixed-width aggregates, which Spark
+    hash-aggregates map-side; the second step has one group per channel and
+    also combines map-side, so a channel holding most rows costs no more
+    than a small one. Lateness uses the rule of ``late_reports`` and is
+    left out for reports without a harvest year.
+    """
+    late = F.when(F.col("tahun").isNotNull(), F.col("reported_at") >= year_start(F.col("tahun") + 2))
+    flags = reports.select("report_id", channel, late.alias("_late"), passes_silver(reports).alias("_silver"))
+    per_report = flags.groupBy("report_id", channel).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("_late").alias("_late"), F.max("_silver").alias("_silver")
+    )
+
+    def share(flag) -> F.Column:
+        return F.avg(flag.cast("double")) * F.lit(100.0)
+
+    return per_report.groupBy(channel).agg(
+        F.sum("_copies").alias("jumlah_baris"),
+        F.count(F.lit(1)).alias("jumlah_laporan"),
+        share(F.col("_copies") > 1).alias("persen_dikirim_ulang"),
+        share(F.col("_late")).alias("persen_terlambat"),
+        share(F.col("_silver")).alias("persen_lolos_silver"),
+    )
+
+
 CURRENT_COLUMNS = ("plot_id", "tahun", "report_id", "komoditas", "luas_panen_ha", "produksi_ton", "reported_at")
 
 

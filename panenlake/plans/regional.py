@@ -68,6 +68,11 @@ def current_plot_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.current_plot_harvest(tables.reports(spark, data_dir))
 
 
+def channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which intake channel resends, delays or sends reports that Silver rejects."""
+    return ops.channel_quality(tables.reports(spark, data_dir))
+
+
 def plot_yield_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per plot, the spread of yearly yields, flagging plots whose reports swing implausibly.
 
@@ -212,3 +217,17 @@ SELECT plot_id, min(provinsi_kanonik) AS provinsi_kanonik, min(nama_kabupaten) A
        max(produktivitas) / NULLIF(min(produktivitas), 0) >= {plots.SWING_RATIO} AS ayunan_tak_wajar
 FROM ({_PLOT_YEARS_SQL}) GROUP BY plot_id
 """
+
+CHANNEL_QUALITY_SQL = f"""
+SELECT sumber, CAST(sum(salinan) AS BIGINT) AS jumlah_baris, count(*) AS jumlah_laporan,
+       avg(CASE WHEN salinan > 1 THEN 1.0 ELSE 0.0 END) * 100 AS persen_dikirim_ulang,
+       avg(CASE WHEN terlambat THEN 1.0 WHEN NOT terlambat THEN 0.0 END) * 100 AS persen_terlambat,
+       avg(CASE WHEN lolos THEN 1.0 ELSE 0.0 END) * 100 AS persen_lolos_silver
+FROM (
+  SELECT report_id, sumber, count(*) AS salinan,
+         bool_or(CASE WHEN tahun IS NOT NULL THEN reported_at >= make_timestamptz(tahun + 2, 1, 1, 0, 0, 0, 'UTC') END)
+           AS terlambat,
+         bool_or(COALESCE({inputs.COMPLETE_REPORT_SQL} AND {inputs.YIELD_SQL} > 0, false)) AS lolos
+  FROM harvest_reports GROUP BY report_id, sumber)
+GROUP BY sumber
+"""

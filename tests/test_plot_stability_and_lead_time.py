@@ -1,4 +1,4 @@
-"""Per-plot yield spread and forecast lead-time bands on small hand-built rows, checked by brute force."""
+"""Per-plot yield spread, forecast lead-time bands and channel quality on small hand-built rows, checked by brute force."""
 
 from __future__ import annotations
 
@@ -146,3 +146,37 @@ def test_lead_time_counts_every_forecast_once(spark, sf01):
         banded[r["metode"]] = banded.get(r["metode"], 0) + r["n"]
     assert totals == banded
     assert totals == {r["metode"]: r["n"] for r in gold.forecast_accuracy_by_method(spark, sf01).collect()}
+
+
+def _channel_report(report_id, channel, tahun=2020, arrived=datetime(2021, 3, 1, tzinfo=timezone.utc),
+                    area=10.0, production=50.0):
+    return (report_id, 10, "Prov", "Kab", tahun, "Padi", area, production, 2000.0, 80.0, 27.0, arrived, channel, "")
+
+
+def test_channel_quality_on_odd_rows(spark):
+    from panenlake.operators.reports import channel_quality
+    from panenlake.sources.tables import REPORT_SCHEMA
+
+    first_late = datetime(2022, 1, 1, tzinfo=timezone.utc)
+    rows = [
+        _channel_report(1, "aplikasi_lapangan"),
+        _channel_report(1, "aplikasi_lapangan"),
+        _channel_report(1, "aplikasi_lapangan"),
+        _channel_report(2, "aplikasi_lapangan", arrived=first_late),
+        _channel_report(3, "aplikasi_lapangan", arrived=first_late - timedelta(microseconds=1)),
+        _channel_report(4, "aplikasi_lapangan", tahun=None),
+        _channel_report(5, "unggah_dinas", production=float("nan")),
+        _channel_report(6, "unggah_dinas", area=0.0),
+        _channel_report(7, None),
+    ]
+    got = {r["sumber"]: r for r in channel_quality(spark.createDataFrame(rows, REPORT_SCHEMA)).collect()}
+    app = got["aplikasi_lapangan"]
+    assert (app["jumlah_baris"], app["jumlah_laporan"]) == (6, 4)
+    assert app["persen_dikirim_ulang"] == pytest.approx(25.0)
+    # Report 4 has no harvest year, so lateness is judged on the other three.
+    assert app["persen_terlambat"] == pytest.approx(100.0 / 3)
+    # Report 4's null year fails the completeness rule.
+    assert app["persen_lolos_silver"] == pytest.approx(75.0)
+    dinas = got["unggah_dinas"]
+    assert (dinas["jumlah_laporan"], dinas["persen_lolos_silver"], dinas["persen_terlambat"]) == (2, 0.0, 0.0)
+    assert got[None]["jumlah_laporan"] == 1 and got[None]["persen_lolos_silver"] == 0.0
