@@ -119,20 +119,31 @@ def finite_pairs(scored: DataFrame, actual: str = "produksi_ton", predicted: str
     return scored.filter(is_finite(actual) & is_finite(predicted))
 
 
-def regression_metrics(actual: str = "produksi_ton", predicted: str = "prediction"):
-    """n, RMSE, MAE and R-squared as aggregate columns over finite pairs.
+def rmse(actual: str = "produksi_ton", predicted: str = "prediction"):
+    """Root mean squared error, as an aggregate column."""
+    e = F.col(predicted) - F.col(actual)
+    return F.sqrt(F.avg(e * e))
 
-    R-squared is 1 - mean squared error / population variance of the actual
-    values, null when that variance is 0.
-    """
+
+def mae(actual: str = "produksi_ton", predicted: str = "prediction"):
+    """Mean absolute error, as an aggregate column."""
+    return F.avg(F.abs(F.col(predicted) - F.col(actual)))
+
+
+def r2(actual: str = "produksi_ton", predicted: str = "prediction"):
+    """1 - mean squared error / population variance of the actual values; can be negative, null for a constant actual."""
     e = F.col(predicted) - F.col(actual)
-    mse = F.avg(e * e)
     var = F.var_pop(actual)
+    return F.when(var > 0, F.lit(1.0) - F.avg(e * e) / var)
+
+
+def regression_metrics(actual: str = "produksi_ton", predicted: str = "prediction"):
+    """n, RMSE, MAE and R-squared as aggregate columns, for one pass over finite pairs."""
     return [
         F.count(F.lit(1)).alias("n"),
-        F.sqrt(mse).alias("rmse"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.when(var > 0, F.lit(1.0) - mse / var).alias("r2"),
+        rmse(actual, predicted).alias("rmse"),
+        mae(actual, predicted).alias("mae"),
+        r2(actual, predicted).alias("r2"),
     ]
 
 
