@@ -180,3 +180,32 @@ def ratio_to_median(df: DataFrame, group: str, value: str, key: str, factor: flo
     joined = df.select(key, group, value).join(med, group)
     flagged = joined.filter(F.col(value) > F.col("median_komoditas") * F.lit(factor))
     return flagged.select(key, group, value, "median_komoditas", safe_ratio(value, "median_komoditas").alias("rasio"))
+
+
+def yield_trend(rows: DataFrame, by: Sequence[str] = ("provinsi_kanonik", "komoditas_kanonik"),
+                year: str = "tahun") -> DataFrame:
+    """Per group: the least-squares line of area-weighted yearly yield against the year.
+
+    Each year's yield is sum(production) / sum(area) over the group's rows of
+    that year, so large fields weigh more and a year with many reports counts
+    once. The slope is in t/ha per year; ``persen_per_tahun`` puts it against
+    the mean yearly yield. Slope and R-squared are null for a group seen in
+    one year. Both aggregations are combinable, so a group holding a third of
+    all rows is reduced map-side before either shuffle.
+    """
+    yearly = rows.filter(F.col(year).isNotNull()).groupBy(*by, year).agg(
+        F.count(F.lit(1)).alias("n"),
+        safe_ratio(F.sum("produksi_ton"), F.sum("luas_panen_ha")).alias("produktivitas"),
+    ).filter(F.col("produktivitas").isNotNull())
+    y, x = F.col("produktivitas"), F.col(year).cast("double")
+    slope = F.regr_slope(y, x)
+    return yearly.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("jumlah_tahun"),
+        F.sum("n").alias("jumlah_laporan"),
+        F.min(year).alias("tahun_awal"),
+        F.max(year).alias("tahun_akhir"),
+        F.avg(y).alias("produktivitas_rata"),
+        slope.alias("kenaikan_per_tahun"),
+        safe_ratio(slope * F.lit(100.0), F.avg(y)).alias("persen_per_tahun"),
+        F.regr_r2(y, x).alias("r2_tren"),
+    )

@@ -1,4 +1,4 @@
-"""Yield against weather, and yield outliers, per canonical commodity."""
+"""Yield against weather, yield outliers and yield trends, per canonical commodity."""
 
 from __future__ import annotations
 
@@ -39,6 +39,21 @@ def unit_slip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.ratio_to_median(rows, GROUP, "produktivitas", "report_id", 100.0)
 
 
+def commodity_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical province and commodity, whether yield is rising or falling over the harvest years.
+
+    Reports that ``unit_slip_anomalies`` flags (production entered in
+    kilograms) are left out first, since one of them would outweigh a whole
+    year of correct reports in the yearly sums. The anti-join is on
+    report_id, on which the one-row-per-report step has already partitioned
+    the rows; the slip list grows with the data, so its join strategy is
+    left to adaptive execution rather than forced to a broadcast.
+    """
+    rows = inputs.canonical_silver(spark, data_dir, finite_yield=True)
+    slips = stats.ratio_to_median(rows, GROUP, "produktivitas", "report_id", 100.0).select("report_id")
+    return stats.yield_trend(rows.join(slips, "report_id", "left_anti"))
+
+
 def approx_yield_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.canonical_silver(spark, data_dir, finite_yield=True)
     return stats.approx_quantiles(rows, GROUP, "produktivitas")
@@ -87,3 +102,21 @@ SELECT r.report_id, r.komoditas_kanonik, r.produktivitas, m.median_komoditas,
        r.produktivitas / NULLIF(m.median_komoditas, 0) AS rasio
 FROM r JOIN m USING (komoditas_kanonik) WHERE r.produktivitas > m.median_komoditas * 100
 """
+
+COMMODITY_YIELD_TREND_SQL = f"""
+WITH r AS ({inputs.canonical_silver_sql(finite_yield=True)}),
+m AS (SELECT komoditas_kanonik, median(produktivitas) AS median_komoditas FROM r GROUP BY 1),
+slips AS (SELECT r.report_id FROM r JOIN m USING (komoditas_kanonik) WHERE r.produktivitas > m.median_komoditas * 100),
+y AS (
+  SELECT provinsi_kanonik, komoditas_kanonik, tahun, count(*) AS n,
+         sum(produksi_ton) / NULLIF(sum(luas_panen_ha), 0) AS produktivitas
+  FROM r WHERE report_id NOT IN (SELECT report_id FROM slips) AND tahun IS NOT NULL
+  GROUP BY provinsi_kanonik, komoditas_kanonik, tahun)
+SELECT provinsi_kanonik, komoditas_kanonik, count(*) AS jumlah_tahun, CAST(sum(n) AS BIGINT) AS jumlah_laporan,
+       min(tahun) AS tahun_awal, max(tahun) AS tahun_akhir, avg(produktivitas) AS produktivitas_rata,
+       regr_slope(produktivitas, tahun) AS kenaikan_per_tahun,
+       regr_slope(produktivitas, tahun) * 100 / NULLIF(avg(produktivitas), 0) AS persen_per_tahun,
+       regr_r2(produktivitas, tahun) AS r2_tren
+FROM y WHERE produktivitas IS NOT NULL
+GROUP BY provinsi_kanonik, komoditas_kanonik
+"""

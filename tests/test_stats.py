@@ -95,3 +95,31 @@ def test_approx_distinct_within_five_percent(spark):
     for r in stats.approx_distinct(df, "g", "plot", "plots").collect():
         exact = len({i % 50000 for i in range(200000) if str(i % 3) == r.g})
         assert abs(r.plots - exact) <= 0.05 * exact
+
+
+def test_yield_trend_on_hand_built_years(spark):
+    from panenlake.operators.stats import yield_trend
+
+    cols = "provinsi_kanonik string, komoditas_kanonik string, tahun int, produksi_ton double, luas_panen_ha double"
+    rows = [
+        # Made-up rows. Padi's weighted yield is 4, 5, 6 t/ha in 2019-2021; 2020 has two
+        # fields, 10 ha at 4 t/ha and 30 ha at 5.333 t/ha, which weigh to 5.
+        ("A", "Padi", 2019, 40.0, 10.0),
+        ("A", "Padi", 2020, 40.0, 10.0),
+        ("A", "Padi", 2020, 160.0, 30.0),
+        ("A", "Padi", 2021, 60.0, 10.0),
+        # One year only: no trend.
+        ("A", "Jagung", 2020, 30.0, 10.0),
+        # A null year is left out.
+        ("A", "Jagung", None, 99.0, 1.0),
+    ]
+    got = {r["komoditas_kanonik"]: r for r in yield_trend(spark.createDataFrame(rows, cols)).collect()}
+    padi = got["Padi"]
+    assert (padi["jumlah_tahun"], padi["jumlah_laporan"], padi["tahun_awal"], padi["tahun_akhir"]) == (3, 4, 2019, 2021)
+    assert padi["produktivitas_rata"] == pytest.approx(5.0)
+    assert padi["kenaikan_per_tahun"] == pytest.approx(1.0)
+    assert padi["persen_per_tahun"] == pytest.approx(20.0)
+    assert padi["r2_tren"] == pytest.approx(1.0)
+    jagung = got["Jagung"]
+    assert (jagung["jumlah_tahun"], jagung["jumlah_laporan"]) == (1, 1)
+    assert jagung["kenaikan_per_tahun"] is None and jagung["r2_tren"] is None
