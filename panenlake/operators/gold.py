@@ -279,6 +279,25 @@ def forecast_lead_time(pairs: DataFrame, edges=LEAD_EDGES_DAYS, issued: str = "i
     )
 
 
+def forecast_coverage(reports: DataFrame, forecasts: DataFrame, by=("provinsi_kanonik", "tahun")) -> DataFrame:
+    """Per group: reports, how many have an issued forecast, and the share of those forecast more than once.
+
+    ``reports`` holds one row per report. Forecasts are counted per report
+    first; that aggregate and the one-row-per-report input are both
+    partitioned on report_id, so the left join adds no shuffle, and the final
+    grouping is combined map-side.
+    """
+    per_report = forecasts.groupBy("report_id").agg(F.count(F.lit(1)).alias("_forecasts"))
+    joined = reports.select("report_id", *by).join(per_report, "report_id", "left")
+    n = F.col("_forecasts")
+    return joined.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("jumlah_laporan"),
+        F.count(n).alias("jumlah_diprakirakan"),
+        (F.avg(n.isNotNull().cast("double")) * F.lit(100.0)).alias("persen_diprakirakan"),
+        (F.avg(F.when(n.isNotNull(), (n >= 2).cast("double"))) * F.lit(100.0)).alias("persen_diperbarui"),
+    )
+
+
 def approx_median_error_by_method(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per method: exact pair count and an approximate median absolute percentage error."""
     ape = absolute_error("estimate_ton", "produksi_ton") * F.lit(100.0) / F.col("produksi_ton")

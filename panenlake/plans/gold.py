@@ -88,6 +88,11 @@ def forecast_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.forecast_lead_time(pairs)
 
 
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which provinces and years lack issued forecasts: Silver reports with and without one."""
+    return ops.forecast_coverage(inputs.canonical_silver(spark, data_dir), tables.forecasts(spark, data_dir))
+
+
 def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.forecast_revisions(tables.forecasts(spark, data_dir))
 
@@ -229,3 +234,13 @@ FROM (
 GROUP BY ROLLUP (metode, urutan_pita)
 HAVING grouping(metode) = 0
 """
+
+FORECAST_COVERAGE_SQL = f"""
+WITH r AS ({inputs.canonical_silver_sql()}),
+f AS (SELECT report_id, count(*) AS n FROM harvest_forecasts GROUP BY report_id)
+SELECT r.provinsi_kanonik, r.tahun, count(*) AS jumlah_laporan, count(f.n) AS jumlah_diprakirakan,
+       avg(CASE WHEN f.n IS NOT NULL THEN 1.0 ELSE 0.0 END) * 100 AS persen_diprakirakan,
+       avg(CASE WHEN f.n IS NULL THEN NULL WHEN f.n >= 2 THEN 1.0 ELSE 0.0 END) * 100 AS persen_diperbarui
+FROM r LEFT JOIN f USING (report_id)
+GROUP BY r.provinsi_kanonik, r.tahun
+"""

@@ -1,4 +1,4 @@
-"""Per-plot yield spread, forecast lead-time bands and channel quality on small hand-built rows, checked by brute force."""
+"""Per-plot yield spread, forecast lead-time bands and coverage, and channel quality on small hand-built rows, checked by brute force."""
 
 from __future__ import annotations
 
@@ -180,3 +180,24 @@ def test_channel_quality_on_odd_rows(spark):
     dinas = got["unggah_dinas"]
     assert (dinas["jumlah_laporan"], dinas["persen_lolos_silver"], dinas["persen_terlambat"]) == (2, 0.0, 0.0)
     assert got[None]["jumlah_laporan"] == 1 and got[None]["persen_lolos_silver"] == 0.0
+
+
+def test_forecast_coverage_counts_reports_not_forecasts(spark):
+    reports = spark.createDataFrame(
+        [(1, "Bali", 2020), (2, "Bali", 2020), (3, "Bali", 2020), (4, "Aceh", 2021)],
+        "report_id long, provinsi_kanonik string, tahun int",
+    )
+    # Report 1 is forecast twice, report 2 once, report 3 never; report 9 is
+    # not among the reports and must not count.
+    forecasts = spark.createDataFrame(
+        [(10, 1, 5.0), (11, 1, 6.0), (12, 2, 7.0), (13, 9, 1.0)],
+        "forecast_id long, report_id long, estimate_ton double",
+    )
+    got = {(r["provinsi_kanonik"], r["tahun"]): r for r in gold_ops.forecast_coverage(reports, forecasts).collect()}
+    bali = got[("Bali", 2020)]
+    assert (bali["jumlah_laporan"], bali["jumlah_diprakirakan"]) == (3, 2)
+    assert bali["persen_diprakirakan"] == pytest.approx(200.0 / 3)
+    assert bali["persen_diperbarui"] == pytest.approx(50.0)
+    aceh = got[("Aceh", 2021)]
+    assert (aceh["jumlah_laporan"], aceh["jumlah_diprakirakan"], aceh["persen_diprakirakan"]) == (1, 0, 0.0)
+    assert aceh["persen_diperbarui"] is None
