@@ -12,13 +12,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 #: Text that one numpy pass works on; a longer single text is a pass of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd and 1 modulo 4, so its powers can be undone modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_LANE_MASK = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,13 +34,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-
-
 class _Powers:
     """Powers of a base modulo 2**64, grown on demand and kept for the worker's life."""
 
@@ -56,11 +51,27 @@ class _Powers:
 _POWERS, _INVERSES = _Powers(_BASE), _Powers(_BASE_INVERSE)
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each run ``values[start:end]``, equal for equal runs wherever they lie."""
+def run_hashes(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run ``values[start:start + length]``, equal for equal runs wherever they lie."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _POWERS.upto(len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _INVERSES.upto(len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+    return mix((sums[starts + length] - sums[starts]) * _INVERSES.upto(len(values) + 1)[starts])
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each byte run ``data[start:end]``, read eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    left = ends - starts
+    hashes = mix(left.astype(np.uint64) * np.uint64(_BASE))
+    hashes = mix(hashes ^ (eight[starts] & _LANE_MASK[np.minimum(left, 8)]))
+    rows = np.flatnonzero(left > 8)
+    at, left = starts[rows] + 8, left[rows] - 8
+    while len(rows):
+        hashes[rows] = mix(hashes[rows] ^ (eight[at] & _LANE_MASK[np.minimum(left, 8)]))
+        more = left > 8
+        rows, at, left = rows[more], at[more] + 8, left[more] - 8
+    return hashes
 
 
 @dataclass
@@ -85,7 +96,7 @@ class Words:
         """Index of the first word and hash of every run of ``length`` words inside one text."""
         begin = np.arange(len(self.starts))
         begin = begin[begin + length <= np.repeat(self.first[1:], self.counts)]
-        return begin, span_hashes(self.hashes, begin, begin + length)
+        return begin, run_hashes(self.hashes, begin, length)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,14 +115,20 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Find and hash every word; ``lower`` folds A-Z first."""
     data, at = text_bytes(texts)
     if lower:
-        data = _LOWER[data]
-    inside = ~_IS_SPACE[data]
-    before, after = np.zeros(len(data) + 1, dtype=bool), np.zeros(len(data) + 1, dtype=bool)
-    before[1:], after[:-1] = inside, inside
-    before[at] = after[at] = False  # no word runs on into the next text
-    starts = np.flatnonzero(inside & ~before[:-1])
-    ends = np.flatnonzero(inside & ~after[1:]) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, at), span_hashes(_BYTE_VALUE[data], starts, ends))
+        data = data + (data - np.uint8(65) < 26).view(np.uint8) * np.uint8(32)
+    inside = (data != 0x20) & (data - np.uint8(0x09) > 4)
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[1:-1] = inside[1:] != inside[:-1]
+    if len(data):
+        edge[0], edge[-1] = inside[0], inside[-1]
+    # Where one text's last word meets the next text's first, no byte changes kind: both end there.
+    inner = np.unique(at[(at > 0) & (at < len(data))])
+    joined = inner[inside[inner] & inside[inner - 1]] if len(inner) else inner
+    bounds = np.flatnonzero(edge)
+    if len(joined):
+        bounds = np.sort(np.concatenate([bounds, joined, joined]))
+    starts, ends = bounds[0::2], bounds[1::2]
+    return Words(data, starts, ends, np.searchsorted(starts, at), byte_hashes(data, starts, ends))
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -125,3 +142,20 @@ def in_chunks(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK
             end = max(row + 1, int(np.searchsorted(at, at[row] + limit, side="right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, where each first stands, and each key's place among them."""
+    codes, distinct = pd.factorize(keys)
+    first = np.empty(len(distinct), dtype=np.int64)
+    first[codes[::-1]] = np.arange(len(keys))[::-1]
+    order = np.argsort(distinct)
+    rank = np.empty(len(distinct), dtype=np.int64)
+    rank[order] = np.arange(len(distinct))
+    return distinct[order], first[order], rank[codes]
+
+
+def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The indices ``start, start + 1, ...`` of every run, end to end."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
