@@ -67,7 +67,7 @@ def _with_counts(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(
         "places", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda a, p: F.struct((a["n"] + p + _WINDOW - F.greatest(a["end"], p)).alias("n"), (p + _WINDOW).alias("end")), lambda a: a["n"])
-    return docs.withColumns({
+    counts = {
         "n_words": F.size("words").cast("long"),
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
         "n_symbols": _count_of("#*$%&|<>"),
@@ -76,7 +76,10 @@ def _with_counts(docs: DataFrame) -> DataFrame:
         "n_exclamations": _count_of("!"),
         "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_lines": F.size("lines"),
-    })
+    }
+    # Behind this generator, a later filter on the verdict can't make Spark count anew for each condition.
+    once = F.explode(F.array(F.struct(*(value.alias(name) for name, value in counts.items()))))
+    return docs.select("doc_id", once.alias("counts")).select("doc_id", "counts.*")
 
 
 def _measures() -> dict[str, Column]:
