@@ -116,32 +116,33 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
     def order(block: int, rows: pa.Table, known: np.ndarray) -> pa.Table:
         sets = shingle_sets(split_words(rows["text"].combine_chunks(), lower=True), shingle)
         keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]))
-        out = []
-        for doc, one in zip(rows["doc_id"].to_pylist(), sets):
+        marks, places, tokens, digests = [], [], [], []
+        for one in sets:
             common = known[np.searchsorted(keys, one)].astype(np.uint64)
             ranked = np.sort(common << np.uint64(56) | one >> np.uint64(8))
             front = ranked[: len(ranked) - (percent * len(ranked) + 99) // 100 + 1]
             at = np.flatnonzero(front >> np.uint64(56) > 1)
-            marks = [{"mark": m, "at": p} for m, p in zip(front[at].view(np.int64).tolist(), at.tolist())]
-            out.append({"doc_id": doc, "size": len(one), "marks": marks, "tokens": ranked.tobytes() if marks else None,
-                        "digest": hashlib.blake2b(ranked, digest_size=16).digest() if marks else None})
-        return pa.Table.from_pylist(out, schema=_ARROW_SETS)
+            marks.append(front[at].view(np.int64))
+            places.append(at.astype(np.int32))
+            tokens.append(ranked.tobytes() if len(at) else None)
+            digests.append(hashlib.blake2b(ranked, digest_size=16).digest() if len(at) else None)
+        entries = pa.StructArray.from_arrays([pa.array(np.concatenate(marks)), pa.array(np.concatenate(places))], ["mark", "at"])
+        ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
+        return pa.table({"doc_id": rows["doc_id"], "size": pa.array([len(one) for one in sets], pa.int64()), "digest": pa.array(digests, pa.binary()),
+                         "tokens": pa.array(tokens, pa.binary()), "marks": pa.ListArray.from_arrays(pa.array(ends), entries)})
 
     known = answered(each_block(blocks, ask, REQUEST), _documents_with, short=True)
     sets = stored(with_answers(blocks, known, order, _SETS), "shingle-sets")
     classes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    same = stored(sets.join(classes, "digest", "left").select("doc_id", "size", "class_id"), "classes")
+    # Documents that share nothing have no digest; kept out of the join, they don't pile up in one task.
+    alone = sets.where("digest is null").select("doc_id", "size", F.lit(None).cast("long").alias("class_id"))
+    same = sets.join(classes, "digest").select("doc_id", "size", "class_id")
     one_each = stored(sets.join(classes, "digest").where("doc_id = class_id").drop("class_id", "digest"), "distinct-sets")
     links = _links(one_each, percent)
     found = components(links).toDF("class_id", "component")
-    own = F.coalesce("component", "class_id", "doc_id")
-    return same.join(found, "class_id", "left").select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
-
-
-_ARROW_SETS = pa.schema([
-    ("doc_id", pa.int64()), ("size", pa.int64()), ("digest", pa.binary()), ("tokens", pa.binary()),
-    ("marks", pa.list_(pa.struct([("mark", pa.int64()), ("at", pa.int32())]))),
-])
+    linked = same.join(found, "class_id", "left").withColumn("class_id", F.coalesce("component", "class_id"))
+    everyone = linked.select("doc_id", "size", "class_id").unionByName(alone)
+    return everyone.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("component_id"))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
