@@ -26,6 +26,7 @@ RECALL = 0.999
 EDIT_RATE = 0.1
 STEPS = 8
 SAMPLES = 3
+NEARBY = 5
 ITEMS_AT_ONCE = 5_000
 _FILTER_BITS = 20
 RESULT = "doc_id long, item_id long, first_word long, edits int"
@@ -37,7 +38,7 @@ class _Walk:
     def __init__(self, number: int, walks: int):
         random = np.random.default_rng(number)
         self.share = number / walks
-        self.steps = set(random.choice(np.arange(1, STEPS + 1), SAMPLES, replace=False).tolist())
+        self.steps = {STEPS, *random.choice(np.arange(2, STEPS), SAMPLES - 1, replace=False).tolist()}
         self.odd = np.uint64(int(random.integers(1 << 62)) * 2 + 1)
 
     def keys(self, words: np.ndarray, places: np.ndarray, filters: list | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -64,6 +65,13 @@ def _filter(keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def _start(sizes: np.ndarray, share: float) -> int:
+    """Where in an item a walk starts: about ``share`` of the way, at the longest word nearby, since few texts share long words."""
+    last = len(sizes) - STEPS - 1
+    begin = int(share * last)
+    return begin + int(np.argmax(sizes[begin : min(begin + NEARBY, last + 1)]))
+
+
 def walks_for(recall: float, edit_rate: float) -> int:
     """Walks needed so that one of them meets no edit, with probability ``recall``."""
     unharmed = (1 - edit_rate) ** (1 + STEPS / 2)
@@ -78,10 +86,11 @@ class Index:
         self.ids = [item for item, _ in items]
         self.words = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         usable = np.flatnonzero(words.counts > STEPS)
+        sizes = words.ends - words.starts
         longer, self.walks = np.append(words.hashes, np.zeros(STEPS + 1, np.uint64)), []
         for number in range(walks):
             walk = _Walk(number, walks)
-            offset = ((words.counts[usable] - STEPS - 1) * walk.share).astype(np.int64)
+            offset = np.array([_start(sizes[words.first[i] : words.first[i + 1]], walk.share) for i in usable.tolist()], dtype=np.int64)
             places, seen = walk.keys(longer, words.first[:-1][usable] + offset)
             order = np.argsort(seen[-1])
             self.walks.append((walk, _filter(longer[places]), [_filter(k) for k in seen], seen[-1][order], usable[order], offset[order]))
@@ -152,7 +161,10 @@ def _search(index: Index, percent: int):
                     one = index.words[i]
                     slack = len(one) * (100 - percent) // 100
                     begin = max(int(words.first[d]), p - slack)
-                    edits = edits_within(one, words.hashes[begin : min(int(words.first[d + 1]), p + 8 + len(one) + slack)])
+                    near = words.hashes[begin : min(int(words.first[d + 1]), p + 8 + len(one) + slack)]
+                    # Each word of the item that isn't near costs an edit, which settles most candidates.
+                    missing = len(one) - sum(map(set(near.tolist()).__contains__, one.tolist()))
+                    edits = edits_within(one, near) if missing <= slack else missing
                     out[d, i, p] = (edits, max(0, p - int(words.first[d]))) if edits <= slack else None
             best: dict = {}
             for (d, i, _), hit in out.items():
