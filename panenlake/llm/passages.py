@@ -122,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, first:
         offset = upto << 24
         found = found.withColumn("bucket", found["bucket"] + offset)
         answers = found if answers is None else answers.unionByName(found)
-    return with_answers(blocks, answers, finish, RESULT)
+    return with_answers(blocks, answers, finish, RESULT) if answers is not None else each_block(blocks, finish, RESULT)
 
 
 def _without(rows: pa.Table, words: Words, kept: np.ndarray) -> pa.Table:
