@@ -18,11 +18,11 @@ CRITICAL = ("provinsi", "tahun", "komoditas", "produksi_ton")
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.schema_report(tables.reports(spark, data_dir))
+    return quality.schema_report(tables.stored_table(spark, data_dir, tables.HARVEST_REPORTS))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.null_profile(tables.reports(spark, data_dir))
+    return quality.null_profile(tables.stored_table(spark, data_dir, tables.HARVEST_REPORTS))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_dataset(tables.reports(spark, data_dir), 1, REQUIRED, NUMERIC, CRITICAL)
+    return quality.validate_dataset(tables.stored_table(spark, data_dir, tables.HARVEST_REPORTS), 1, REQUIRED, NUMERIC, CRITICAL)
 
 
 def validate_district_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def validate_district_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features found among the harvest report columns, in requested order."""
-    return quality.resolved_feature_table(tables.reports(spark, data_dir), FEATURES, TARGET)
+    return quality.resolved_feature_table(tables.stored_table(spark, data_dir, tables.HARVEST_REPORTS), FEATURES, TARGET)
 
 
 # Reference SQL (DuckDB, tables as views under their own names).

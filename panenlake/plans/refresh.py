@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from panenlake.operators.gold import gold_from_forecasts
 from panenlake.plans.gold import publish_gold
 from panenlake.plans.silver import refine_long_job, refine_wide_job
-from panenlake.session import workspace
+from panenlake.session import lasting_workspace
 from panenlake.sources import files, landing, tables
 
 REFRESH_DATABASE = "pertanian_lake_db"
@@ -102,5 +103,14 @@ def refresh(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return out
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """Names the state of the source tables: it changes with any file's name, size or time, and so starts a new refresh."""
+    names = (tables.HARVEST_REPORTS, tables.HARVEST_FORECASTS, tables.DISTRICT_PANEL, tables.LANDING_LINES)
+    parts = [spark.read.parquet(tables.table_path(data_dir, n)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct() for n in names]
+    files = reduce(DataFrame.unionByName, parts)
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+
+
 def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh(spark, data_dir, workspace(spark, "lake"))
+    return refresh(spark, data_dir, lasting_workspace(spark, "lake", input_version(spark, data_dir)))

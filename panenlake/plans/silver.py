@@ -39,8 +39,7 @@ def refine_long_job(spark: SparkSession, source: str, dest: str, band: bool = Tr
 
     Fails before any work when ``source`` is missing.
     """
-    tables.require_input(spark, source)
-    bronze = spark.read.schema(tables.REPORT_SCHEMA).parquet(source)
+    bronze = tables.read_declared(spark, source, tables.REPORT_SCHEMA)
 
     def refine(df, complete, positive):
         kept = cleaning.drop_incomplete(df).observe(complete, F.count(F.lit(1)).alias("n"))
@@ -54,8 +53,7 @@ def refine_long_job(spark: SparkSession, source: str, dest: str, band: bool = Tr
 
 def refine_wide_job(spark: SparkSession, source: str, dest: str, year: int = 2023) -> RefineResult:
     """Bronze district panel to the Silver wide table (Parquet) at ``dest``, replacing any earlier one."""
-    tables.require_input(spark, source)
-    bronze = spark.read.schema(tables.PANEL_SCHEMA).parquet(source)
+    bronze = tables.read_declared(spark, source, tables.PANEL_SCHEMA)
 
     def refine(df, complete, positive):
         kept = cleaning.drop_incomplete(df.select(*tables.PANEL_COLUMNS)).observe(complete, F.count(F.lit(1)).alias("n"))
@@ -104,7 +102,6 @@ def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harvest reports written as headed CSV, replacing earlier output, and read back with their schema."""
     source = tables.table_path(data_dir, tables.HARVEST_REPORTS)
-    tables.require_input(spark, source)
     return files.parquet_to_csv(spark, source, workspace(spark, "export/harvest_reports_csv"))
 
 

@@ -2,8 +2,8 @@
 
 Each job processes all reports that have arrived (``availableNow``) and
 returns its result table. Output and checkpoints live under the lake's
-shared folder, so running a job again resumes from its checkpoint instead
-of starting over.
+shared folder, one for each source, so a job that runs again, in this
+application or a later one, resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -12,37 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panenlake.functions.text import canonical_sql
 from panenlake.plans import inputs, regional
-from panenlake.session import workspace
+from panenlake.session import lasting_workspace
 from panenlake.sources.tables import HARVEST_REPORTS
 from panenlake.streaming import reports as streams
 
 REPORT_FILES = f"{HARVEST_REPORTS}.parquet"
 
 
-def _paths(spark: SparkSession, name: str) -> streams.StreamPaths:
-    return streams.StreamPaths(workspace(spark, f"stream/{name}"), workspace(spark, f"stream/_checkpoints/{name}"))
+def _paths(spark: SparkSession, name: str, source: str) -> streams.StreamPaths:
+    root = lasting_workspace(spark, f"stream/{name}", source)
+    return streams.StreamPaths(f"{root}/output", f"{root}/progress")
 
 
 def stream_reports_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.reports_to_silver(spark, data_dir, _paths(spark, "silver_harvest"), REPORT_FILES)
+    return streams.reports_to_silver(spark, data_dir, _paths(spark, "silver_harvest", data_dir), REPORT_FILES)
 
 
 def stream_late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.late_report_alerts(spark, data_dir, _paths(spark, "late_alerts"), REPORT_FILES)
+    return streams.late_report_alerts(spark, data_dir, _paths(spark, "late_alerts", data_dir), REPORT_FILES)
 
 
 def weekly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.weekly_counts(
-        spark, data_dir, _paths(spark, "weekly_rows"), _paths(spark, "weekly_reports"), REPORT_FILES
+        spark, data_dir, _paths(spark, "weekly_rows", data_dir), _paths(spark, "weekly_reports", data_dir), REPORT_FILES
     )
 
 
 def stream_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.monthly_production(spark, data_dir, _paths(spark, "monthly_production"), REPORT_FILES)
+    return streams.monthly_production(spark, data_dir, _paths(spark, "monthly_production", data_dir), REPORT_FILES)
 
 
 def upsert_plot_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = _paths(spark, "plot_harvest")
+    paths = _paths(spark, "plot_harvest", data_dir)
     return streams.upsert_plots(spark, data_dir, paths.output, paths.checkpoint, REPORT_FILES)
 
 

@@ -8,6 +8,7 @@ so a lost executor's work can be recomputed or re-read from there.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,16 @@ def workspace(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{checkpoint_root(spark)}/panenlake/{leaf}"
 
 
+def lasting_workspace(spark: SparkSession, name: str, source: str) -> str:
+    """A folder for one job's progress over one source, found again by later applications.
+
+    Spark gives each application a subfolder of its own below
+    ``spark.checkpoint.dir``; progress that outlives an application goes beside them.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/panenlake/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def build_session(app_name: str = "panenlake", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for: AQE, UTC, Arrow."""
     builder = SparkSession.builder.appName(app_name)

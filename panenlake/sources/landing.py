@@ -40,10 +40,11 @@ WIDE_COLUMNS = tuple(f.name for f in PANEL_SCHEMA.fields)
 WIDE_TYPES = tuple(f.dataType.simpleString() for f in PANEL_SCHEMA.fields)
 WIDE_HEADER = ",".join(WIDE_COLUMNS)
 
-# A comma is a separator when an even number of quotes follows it to the end of the line.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# The unit separator control character never occurs in the landed text.
-_UNIT = "\u001f"
+# With a comma put before the line, every field is a comma and what follows: quoted stretches, or
+# anything but commas. A quote that is never closed holds the rest of the line. Nothing backtracks.
+_FIELD = r',((?:"[^"]*+"?|[^,"]++)*+)'
+# Spark reads ``1.5d`` and ``2f`` as numbers; in a CSV file they are text.
+_SUFFIXED = r"[0-9.]\s*[dDfF]\s*$"
 
 
 def strip_bom(col) -> Column:
@@ -52,7 +53,7 @@ def strip_bom(col) -> Column:
 
 def split_fields(line) -> Column:
     """The raw fields of a CSV line, quotes still on; commas inside quotes do not split."""
-    return F.split(F.regexp_replace(line, _SEPARATOR, _UNIT), _UNIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
 def field_count(line) -> Column:
@@ -83,7 +84,7 @@ def with_headers(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty lines after the header, with their field count and the header's."""
     rows = with_headers(lines).filter(F.col("line") != "")
-    return rows.withColumn("found_fields", field_count(F.col("line")))
+    return rows.withColumn("_f", split_fields(F.col("line"))).withColumn("found_fields", F.size("_f"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -97,13 +98,12 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def parse_records(lines: DataFrame, columns: Sequence[str], types: Sequence[str]) -> DataFrame:
     """Typed records of well-formed data lines; text that does not parse as its type becomes null."""
     rows = data_lines(lines).filter(F.col("found_fields") == F.col("expected_fields"))
-    rows = rows.withColumn("_f", split_fields(F.col("line")))
     typed = []
     for i, (name, kind) in enumerate(zip(columns, types)):
         # get() is null past the end, so the parse stays safe whatever order
         # the optimizer evaluates this and the field-count filter in.
         raw = unquote(F.get(F.col("_f"), i))
-        typed.append((raw if kind == "string" else raw.try_cast(kind)).alias(name))
+        typed.append((raw if kind == "string" else F.when(~raw.rlike(_SUFFIXED), raw.try_cast(kind))).alias(name))
     return rows.select("file_path", "line_number", *typed)
 
 

@@ -7,7 +7,6 @@ types and a missing or drifted column fails at analysis time.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -85,27 +84,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def require_input(spark: SparkSession, path: str) -> None:
-    """Fail before any work when a local ``path`` does not exist.
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A lake table with the columns it really has. Spark's reader fails at once when the path is missing."""
+    return spark.read.parquet(table_path(data_dir, name))
 
-    Paths with a scheme (``hdfs://``, ``s3a://``...) are checked by Spark's
-    reader itself, which resolves them eagerly on their own file system.
-    """
-    if "://" not in path and not path.startswith("file:") and not os.path.exists(path):
-        raise FileNotFoundError(f"input not found: {path}")
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet rows with the declared columns and types; raises when one is not there, rather than filling it with nulls."""
+    stored = spark.read.parquet(path).columns
+    if missing := [f.name for f in schema.fields if f.name not in stored]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a lake table with its declared schema.
-
-    The Parquet reader resolves the path eagerly, so a missing input raises
-    ``PATH_NOT_FOUND`` here, before any job runs.
-    """
-    path = table_path(data_dir, name)
-    require_input(spark, path)
-    schema = SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    """A lake table with its declared columns and types."""
+    if name not in SCHEMAS:
+        return stored_table(spark, data_dir, name)
+    return read_declared(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:

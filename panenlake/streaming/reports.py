@@ -4,8 +4,8 @@ Reports arrive as Parquet files in a landing folder. Every job keeps its
 progress in a checkpoint folder, so a stopped job restarted on the same
 checkpoint neither loses nor repeats input:
 
-* Silver rows and alerts go to a file sink, which commits each micro-batch
-  exactly once;
+* Silver rows, alerts and report ids are stored by batch, each report once;
+  a replayed batch replaces its own rows;
 * running totals are stateful aggregations in complete mode; each batch
   overwrites the result table with the full totals, so replaying a batch
   after a failure writes the same table again;
@@ -15,19 +15,21 @@ checkpoint neither loses nor repeats input:
   snapshot and the batches after it. A replayed batch overwrites its own
   folder, so it changes nothing.
 
-Resent copies repeat the original report's ``reported_at``. A copy that
-arrives within the watermark delay is dropped by the deduplication state;
-one that arrives later is behind the watermark and dropped as late data.
-Originals arrive in ``reported_at`` order, so they are never behind it.
+Resent copies repeat the original report's ``reported_at``, so the original, if
+it was stored, lies in the same month. A new report is therefore looked up in
+the months of its batch only. No watermark is involved: reports may arrive in
+any order and any time late, and one wrong timestamp costs nothing else.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panenlake.functions.expressions import is_finite, utc_month_start, utc_week_start
@@ -36,9 +38,7 @@ from panenlake.operators import cleaning
 from panenlake.operators.reports import LATE_COLUMNS, latest_per_key, with_lateness
 from panenlake.sources.tables import REPORT_SCHEMA
 
-# How far behind the newest report a resent copy may still be recognised by
-# state; older copies are behind the watermark and dropped as late.
-DEDUP_DELAY = "7 days"
+MONTH = "bulan_masuk"
 
 
 def report_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
@@ -52,20 +52,9 @@ def report_stream(spark: SparkSession, source_dir: str, pattern: str | None = No
     return reader.parquet(source_dir)
 
 
-def drop_resent(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per report_id, with deduplication state bounded by the watermark."""
-    return stream.withWatermark("reported_at", delay).dropDuplicatesWithinWatermark(["report_id"])
-
-
-def silver_rows(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Resent copies dropped, then the Silver cleaning and yield rules, which are all row-wise."""
-    return cleaning.refine_long(drop_resent(stream, delay))
-
-
-def late_alerts(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One alert per report that arrived on or after 1 January two years after its harvest year."""
-    flagged = with_lateness(drop_resent(stream.filter(F.col("tahun").isNotNull()), delay))
-    return flagged.filter("is_late").select(*LATE_COLUMNS)
+def late_alerts(rows: DataFrame) -> DataFrame:
+    """An alert for each report that arrived on or after 1 January two years after its harvest year."""
+    return with_lateness(rows.filter(F.col("tahun").isNotNull())).filter("is_late").select(*LATE_COLUMNS)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -83,12 +72,27 @@ class StreamPaths:
     checkpoint: str
 
 
-def append_to_files(df: DataFrame, paths: StreamPaths, once: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet file sink, exactly once per micro-batch."""
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", paths.output).option(
-        "checkpointLocation", paths.checkpoint
-    )
-    return (writer.trigger(availableNow=True) if once else writer).start()
+def store_new(stream: DataFrame, paths: StreamPaths, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``choose`` makes of arriving reports, each report_id once; returns all rows stored so far.
+
+    ``choose`` works row by row and keeps ``report_id`` and ``reported_at``.
+    """
+    spark = stream.sparkSession
+    columns = choose(spark.createDataFrame([], REPORT_SCHEMA)).schema
+    schema = T.StructType([*columns.fields, T.StructField("batch_id", T.LongType()), T.StructField(MONTH, T.StringType())])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = choose(batch).dropDuplicates(["report_id"]).withColumn(MONTH, utc_month_start("reported_at").cast("string"))
+        if _exists(spark, paths.output):
+            months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+            stored = spark.read.schema(schema).parquet(paths.output)
+            seen = stored.filter(F.col(MONTH).isin(months) & (F.col("batch_id") != batch_id))
+            rows = rows.join(seen.select("report_id"), "report_id", "left_anti")
+        rows.write.mode("overwrite").partitionBy(MONTH).parquet(f"{paths.output}/batch_id={batch_id}")
+
+    query = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(store).trigger(availableNow=True).start()
+    run_until_caught_up(query)
+    return spark.read.schema(schema).parquet(paths.output).select(*columns.names)
 
 
 def complete_to_table(df: DataFrame, paths: StreamPaths, once: bool = True) -> StreamingQuery:
@@ -103,52 +107,37 @@ def complete_to_table(df: DataFrame, paths: StreamPaths, once: bool = True) -> S
 
 def reports_to_silver(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str | None = None) -> DataFrame:
     """Stream reports into the Silver table; returns the table as written so far."""
-    run_until_caught_up(append_to_files(silver_rows(report_stream(spark, source_dir, pattern)), paths))
-    return spark.read.schema(cleaning_schema(spark)).parquet(paths.output)
-
-
-def cleaning_schema(spark: SparkSession):
-    """Schema of Silver rows: the report columns plus yield and band."""
-    empty = spark.createDataFrame([], REPORT_SCHEMA)
-    return cleaning.refine_long(empty).schema
+    return store_new(report_stream(spark, source_dir, pattern), paths, cleaning.refine_long)
 
 
 def late_report_alerts(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str | None = None) -> DataFrame:
-    run_until_caught_up(append_to_files(late_alerts(report_stream(spark, source_dir, pattern)), paths))
-    return spark.read.parquet(paths.output)
+    """One alert per late report, however late it arrives."""
+    return store_new(report_stream(spark, source_dir, pattern), paths, late_alerts)
 
 
 def weekly_counts(spark: SparkSession, source_dir: str, rows_paths: StreamPaths, reports_paths: StreamPaths,
                   pattern: str | None = None) -> DataFrame:
     """Rows and distinct reports per (week starting Monday 00:00 UTC, channel).
 
-    Two running aggregates: one over every row, one over rows with copies
-    dropped. Neither uses a watermark to close weeks, so a late row still
-    counts in its own week.
+    Every row adds to a running count; reports are counted from their stored
+    ids. A late row counts in its own week, however late it arrives.
     """
     week = utc_week_start("reported_at").alias("minggu")
     rows = report_stream(spark, source_dir, pattern).groupBy(week, "sumber").agg(F.count(F.lit(1)).alias("jumlah_baris"))
-    distinct = drop_resent(report_stream(spark, source_dir, pattern)).groupBy(week, "sumber").agg(
-        F.count(F.lit(1)).alias("jumlah_laporan")
-    )
     run_until_caught_up(complete_to_table(rows, rows_paths))
-    run_until_caught_up(complete_to_table(distinct, reports_paths))
-    a = spark.read.parquet(rows_paths.output)
-    b = spark.read.parquet(reports_paths.output)
-    return a.join(b, ["minggu", "sumber"], "left").select(
+    ids = store_new(report_stream(spark, source_dir, pattern), reports_paths, lambda r: r.select("report_id", "reported_at", "sumber"))
+    distinct = ids.groupBy(week, "sumber").agg(F.count(F.lit(1)).alias("jumlah_laporan"))
+    return spark.read.parquet(rows_paths.output).join(distinct, ["minggu", "sumber"], "left").select(
         "minggu", "sumber", "jumlah_baris", F.coalesce("jumlah_laporan", F.lit(0).cast("bigint")).alias("jumlah_laporan")
     )
 
 
 def monthly_production(spark: SparkSession, source_dir: str, paths: StreamPaths, pattern: str | None = None) -> DataFrame:
-    """Running rows and production per (canonical province, month of reporting) over streamed Silver rows."""
-    rows = silver_rows(report_stream(spark, source_dir, pattern)).filter(is_finite("produksi_ton"))
-    month = utc_month_start("reported_at").alias("bulan")
-    agg = rows.groupBy(canonical_text("provinsi").alias("provinsi_kanonik"), month).agg(
+    """Rows and production per (canonical province, month of reporting) over the streamed Silver rows."""
+    rows = reports_to_silver(spark, source_dir, paths, pattern).filter(is_finite("produksi_ton"))
+    return rows.groupBy(canonical_text("provinsi").alias("provinsi_kanonik"), utc_month_start("reported_at").alias("bulan")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("produksi_ton").alias("total_produksi")
     )
-    run_until_caught_up(complete_to_table(agg, paths))
-    return spark.read.parquet(paths.output)
 
 
 PLOT_KEYS = ("plot_id", "tahun")

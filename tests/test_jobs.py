@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from panenlake.plans import landing as landing_jobs
 from panenlake.plans import silver
@@ -30,9 +31,9 @@ def test_refine_long_counts_match_the_funnel(spark, sf01):
 
 def test_missing_input_fails_before_any_work(spark):
     dest = f"{_scratch()}/never"
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         silver.refine_long_job(spark, "/nonexistent/harvest_reports.parquet", dest)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         silver.refine_wide_job(spark, "/nonexistent/district_panel.parquet", dest)
     assert not os.path.exists(dest)
 
