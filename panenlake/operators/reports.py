@@ -198,10 +198,12 @@ LATE_COLUMNS = ("report_id", "plot_id", "tahun", "reported_at", "hari_terlambat"
 
 
 def late_reports(reports: DataFrame) -> DataFrame:
-    """Reports that arrived more than a full year after their harvest year ended."""
-    one = one_per_report(reports.select("report_id", "plot_id", "tahun", "reported_at"))
-    flagged = with_lateness(one.filter(F.col("tahun").isNotNull()))
-    return flagged.filter("is_late").select(*LATE_COLUMNS)
+    """Reports that arrived more than a full year after their harvest year ended.
+
+    Copies are late when their original is, so they are removed from the few late rows only.
+    """
+    flagged = with_lateness(reports.select("report_id", "plot_id", "tahun", "reported_at").filter(F.col("tahun").isNotNull()))
+    return one_per_report(flagged.filter("is_late")).select(*LATE_COLUMNS)
 
 
 def channel_quality(reports: DataFrame, channel: str = "sumber") -> DataFrame:

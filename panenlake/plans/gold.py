@@ -110,8 +110,10 @@ def publish_gold(spark: SparkSession, gold: DataFrame, database: str, gold_path:
 
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold from forecasts and its three summaries as tables of one database; row counts per table."""
-    gold_df = inputs.gold(spark, data_dir)
-    names = publish_gold(spark, gold_df, catalog.DATABASE, workspace(spark, "gold/hasil_prediksi"))
+    gold_path = workspace(spark, "gold/hasil_prediksi")
+    # Joined once; the CSV files and the summaries read these rows.
+    inputs.gold(spark, data_dir).write.mode("overwrite").parquet(gold_path + "_rows")
+    names = publish_gold(spark, spark.read.parquet(gold_path + "_rows"), catalog.DATABASE, gold_path)
     return catalog.table_counts(spark, names)
 
 

@@ -98,10 +98,12 @@ def score_and_publish(spark: SparkSession, data_dir: str, database: str = MODEL_
     model, test = fit_publish_model(spark, data_dir)
     scored = with_error_columns(ml.predict(model, test)).select(*GOLD_COLUMNS)
     gold_path = workspace(spark, "gold/model_predictions")
+    # Scored once; the CSV file, the summaries and the metrics all read these rows.
+    files.write_parquet(scored, gold_path + "_rows")
+    scored = spark.read.parquet(gold_path + "_rows")
     names = publish_gold(spark, scored, database, gold_path, single_file=True)
-    gold = spark.table(names["hasil_prediksi"])
-    _write_metrics(spark, gold, gold_path + "_metrics")
-    return gold
+    _write_metrics(spark, scored, gold_path + "_metrics")
+    return spark.table(names["hasil_prediksi"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
