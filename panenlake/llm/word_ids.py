@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panenlake.llm.blocks import expand, fold, folded, squeeze, stored, unfold
-from panenlake.llm.words import Words, byte_hashes, grouped, ragged, split_words, text_bytes
+from panenlake.llm.words import Words, byte_hashes, gather, grouped, split_words, text_bytes
 
 #: Text of one block. Larger blocks share more of their words.
 BLOCK_BYTES = 20 << 20
@@ -103,7 +103,7 @@ def encoded(docs: DataFrame, path: str, spaces: bool, use: Callable[[int, pa.Tab
             mark, out = _mark(keys), []
             for b in np.flatnonzero(np.diff(ends)).tolist():
                 own = slice(ends[b], ends[b + 1])
-                found = words.data[ragged(words.starts[first[own]], sizes[own])]
+                found = gather(words.data, words.starts[first[own]], sizes[own])
                 out.append({"part": part, "piece": block, "mark": mark, "bucket": b, "sizes": squeeze(sizes[own].astype(np.uint32)), "words": squeeze(found)})
             if out:
                 yield pa.RecordBatch.from_pylist(out, schema=_schema(_ASKED))
@@ -117,7 +117,7 @@ def encoded(docs: DataFrame, path: str, spaces: bool, use: Callable[[int, pa.Tab
         out, at = [], 0
         for row, size in zip(asked.select(["part", "piece", "mark", "bucket"]).to_pylist(), sizes):
             own, at = place[at : at + len(size)], at + len(size)
-            out.append(row | {"counts": squeeze(counts[own].astype(np.uint32)), "ids": squeeze(ids[ragged(starts[own], counts[own])])})
+            out.append(row | {"counts": squeeze(counts[own].astype(np.uint32)), "ids": squeeze(gather(ids, starts[own], counts[own]))})
         return pa.Table.from_pylist(out, schema=_schema(_TOLD))
 
     def hold(batches):
@@ -167,4 +167,4 @@ def _joined(rows: pa.Table, text: str, spaces: bool, mark: list[int], counts: np
         counts, ids = _encode(path, [bytes(words.data[words.starts[i] : words.ends[i]]) for i in first])
     n = counts[place]
     total = np.concatenate([[0], np.cumsum(n)])
-    return np.diff(total[words.first]), ids[ragged((np.cumsum(counts) - counts)[place], n)]
+    return np.diff(total[words.first]), gather(ids, (np.cumsum(counts) - counts)[place], n)

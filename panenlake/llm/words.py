@@ -155,7 +155,13 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct[order], first[order], rank[codes]
 
 
-def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The indices ``start, start + 1, ...`` of every run, end to end."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
+def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, step: int = 1 << 17) -> np.ndarray:
+    """The runs ``values[start:start + count]``, end to end; places are made for ``step`` runs at a time to save memory."""
+    ends = np.cumsum(counts)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, dtype=values.dtype)
+    for i in range(0, len(starts), step):
+        own = slice(i, i + step)
+        first = int(ends[i] - counts[i])
+        shift = np.repeat(starts[own] - (ends[own] - counts[own]), counts[own])
+        out[first : first + len(shift)] = values[shift + np.arange(first, first + len(shift))]
+    return out
