@@ -1,60 +1,29 @@
 """Find benchmark passages in documents, word for word or with small edits.
 
-The CGK embedding (Chakraborty, Goldenberg, Koucky 2016) turns edit distance
-into Hamming distance: a pointer walks along the words, and at every step a
-random bit of the word under it decides whether it moves on. Two walks over
-similar passages fall into step again after an edit, so most of what they read
-agrees. Sampling some steps of the walk gives a key that similar passages often
-share; several independent walks from several places make a miss unlikely.
-Candidates are then checked by their exact edit distance.
+An item may differ from a document in a few words. Cut into one run of words
+more than that, at least one run of it is left as it was wherever the item
+stands, for each edit harms one run at most. So every place that shares no run
+with an item is ruled out for certain, and no passage is missed. The places
+left are checked by their exact edit distance.
 """
 
 from __future__ import annotations
 
-from math import ceil, log
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panenlake.llm.words import in_chunks, split_words
+from panenlake.llm.words import Words, in_chunks, run_hashes, split_words
 
 PERCENT = 80
-RECALL = 0.999
-#: The share of changed words at which ``RECALL`` is aimed.
-EDIT_RATE = 0.1
-STEPS = 8
-SAMPLES = 3
-NEARBY = 5
+#: Items of fewer words are too short to tell from chance.
+LEAST_WORDS = 9
 ITEMS_AT_ONCE = 5_000
 _FILTER_BITS = 20
 RESULT = "doc_id long, item_id long, first_word long, edits int"
 
 
-class _Walk:
-    """One random walk: where it starts within an item, the steps it samples, and the bits that move it."""
-
-    def __init__(self, number: int, walks: int):
-        random = np.random.default_rng(number)
-        self.share = number / walks
-        self.steps = {STEPS, *random.choice(np.arange(2, STEPS), SAMPLES - 1, replace=False).tolist()}
-        self.odd = np.uint64(int(random.integers(1 << 62)) * 2 + 1)
-
-    def keys(self, words: np.ndarray, places: np.ndarray, filters: list | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The places that pass every filter, and the key after each sample; ``words`` go on for STEPS beyond the last place."""
-        at, key, seen = places, words[places], []
-        for step in range(1, STEPS + 1):
-            at = at + (words[at] * self.odd >> np.uint64(40 + step) & np.uint64(1)).astype(np.int64)
-            if step in self.steps:
-                key = (key ^ (key >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[at]
-                if filters is not None:
-                    passed = filters[len(seen)][_slot(key)]
-                    places, at, key = places[passed], at[passed], key[passed]
-                seen.append(key)
-        return places, seen
-
-
 def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
@@ -65,43 +34,34 @@ def _filter(keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _start(sizes: np.ndarray, share: float) -> int:
-    """Where in an item a walk starts: about ``share`` of the way, at the longest word nearby, since few texts share long words."""
-    last = len(sizes) - STEPS - 1
-    begin = int(share * last)
-    return begin + int(np.argmax(sizes[begin : min(begin + NEARBY, last + 1)]))
-
-
-def walks_for(recall: float, edit_rate: float) -> int:
-    """Walks needed so that one of them meets no edit, with probability ``recall``."""
-    unharmed = (1 - edit_rate) ** (1 + STEPS / 2)
-    return max(1, ceil(log(1 - recall) / log(1 - unharmed)))
-
-
 class Index:
-    """Sampled keys of a bounded set of items, for each walk."""
+    """Runs of words of a bounded set of items, by their length; ``slack`` is how many edits each item may have."""
 
-    def __init__(self, items: list[tuple[int, str]], walks: int):
+    def __init__(self, items: list[tuple[int, str]], percent: int):
         words = split_words(pa.array([text for _, text in items], pa.string()), lower=True)
         self.ids = [item for item, _ in items]
         self.words = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-        usable = np.flatnonzero(words.counts > STEPS)
-        sizes = words.ends - words.starts
-        longer, self.walks = np.append(words.hashes, np.zeros(STEPS + 1, np.uint64)), []
-        for number in range(walks):
-            walk = _Walk(number, walks)
-            offset = np.array([_start(sizes[words.first[i] : words.first[i + 1]], walk.share) for i in usable.tolist()], dtype=np.int64)
-            places, seen = walk.keys(longer, words.first[:-1][usable] + offset)
-            order = np.argsort(seen[-1])
-            self.walks.append((walk, _filter(longer[places]), [_filter(k) for k in seen], seen[-1][order], usable[order], offset[order]))
-
-    def candidates(self, hashes: np.ndarray):
-        """(item, place of its first word) for each key that a stretch of words shares with an item."""
-        longer = np.append(hashes, np.zeros(STEPS + 1, np.uint64))
-        slots = _slot(hashes)
-        for walk, first, filters, keys, item, offset in self.walks:
-            places, seen = walk.keys(longer, np.flatnonzero(first[slots]), filters)
-            low, high = np.searchsorted(keys, seen[-1]), np.searchsorted(keys, seen[-1], side="right")
+        self.slack = [len(own) * (100 - percent) // 100 for own in self.words]
+        runs: dict[int, list[tuple[int, int]]] = {}
+        for i, (own, slack) in enumerate(zip(self.words, self.slack)):
+            if len(own) >= LEAST_WORDS:
+                cuts = [len(own) * k // (slack + 1) for k in range(slack + 2)]
+                for begin, end in zip(cuts, cuts[1:]):
+                    runs.setdefault(end - begin, []).append((i, begin))
+        self.runs = []
+        for length, places in runs.items():
+            item, offset = np.array(places, dtype=np.int64).T
+            keys = run_hashes(words.hashes, words.first[item] + offset, length)
+            order = np.argsort(keys)
+            self.runs.append((length, _filter(keys), keys[order], item[order], offset[order]))
+
+    def candidates(self, words: Words):
+        """(item, place of its first word) for each run that the texts share with an item."""
+        for length, known, keys, item, offset in self.runs:
+            places, found = words.windows(length)
+            passed = known[_slot(found)]
+            places, found = places[passed], found[passed]
+            low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
             for n in range(int((high - low).max(initial=0))):
                 own = np.flatnonzero(low + n < high)
                 yield item[low[own] + n], places[own] - offset[low[own] + n]
@@ -126,40 +86,40 @@ def edits_within(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, recall: float = RECALL, edit_rate: float = EDIT_RATE,
-               text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Pairs of documents and benchmark items: doc_id, item_id, first_word and edits.
 
     A document holds an item (item_id, text) if some stretch of its words is at
     most ``100 - percent`` % of the item's words away from it, in inserted,
     dropped or changed words, A-Z in lower case. ``first_word`` is about where it
-    starts. All windows of all documents are searched, for 5,000 items at a
+    starts. Every such pair is found. Documents are searched for 5,000 items at a
     time, so no more items than that are ever sent to a task. Items of up to
     eight words are too short to tell from chance and match nothing, like null
     or empty texts. Repeated rows give repeated pairs. Other columns are ignored.
     """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must lie above 0 and at most at 100")
     own = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     parts = -(-items.count() // ITEMS_AT_ONCE)
     numbered = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, parts))))
     found = docs.sparkSession.createDataFrame([], RESULT)
     for part in range(parts):
-        index = Index([(r.item_id, r.text) for r in numbered.where(F.col("part") == part).collect()], walks_for(recall, edit_rate))
-        found = found.unionByName(own.mapInArrow(_search(index, percent), RESULT))
+        index = Index([(r.item_id, r.text) for r in numbered.where(F.col("part") == part).collect()], percent)
+        found = found.unionByName(own.mapInArrow(_search(index), RESULT))
     return found
 
 
-def _search(index: Index, percent: int):
+def _search(index: Index):
     def search(batches):
         for batch in in_chunks(batches, "text"):
             words, out = split_words(batch["text"], lower=True), {}
-            for item, place in index.candidates(words.hashes):
+            for item, place in index.candidates(words):
                 doc = np.searchsorted(words.first, np.clip(place, 0, None), side="right") - 1
                 for i, d, p in set(zip(item.tolist(), doc.tolist(), (place // 8 * 8).tolist())):
                     if (d, i, p) in out or d >= batch.num_rows:
                         continue
-                    one = index.words[i]
-                    slack = len(one) * (100 - percent) // 100
+                    one, slack = index.words[i], index.slack[i]
                     begin = max(int(words.first[d]), p - slack)
                     near = words.hashes[begin : min(int(words.first[d + 1]), p + 8 + len(one) + slack)]
                     # Each word of the item that isn't near costs an edit, which settles most candidates.

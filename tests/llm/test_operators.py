@@ -130,6 +130,23 @@ def test_leaks_are_found_with_small_edits_only(spark):
     assert find_leaks(docs_of(spark, texts), bench.limit(0)).collect() == []
 
 
+def test_no_leak_is_missed_at_the_accepted_edit_rate(spark):
+    draw, items, texts = random.Random(9), [words(n, 600 + n) for n in range(9, 60)], []
+    for item in items:
+        for _ in range(6):
+            own = list(item)
+            for _ in range(len(item) // 5 + draw.randrange(2)):
+                at = draw.randrange(len(own))
+                own[at : at + 1] = draw.choice([["new"], [], [own[at], "new"]])
+            texts.append(" ".join(words(20, len(texts)) + own + words(20, len(texts) + 1000)))
+    code = {w: i for i, w in enumerate({w for t in [*items, *map(str.split, texts)] for w in t})}
+    coded = [np.array([code[w] for w in t.split()]) for t in texts]
+    edits = {(d, i): edits_within(np.array([code[w] for w in item]), coded[d]) for i, item in enumerate(items) for d in range(6 * i, 6 * i + 6)}
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(docs_of(spark, texts), bench).collect()}
+    assert found == {(d, i): n for (d, i), n in edits.items() if n <= len(items[i]) // 5}
+
+
 def test_edit_distance_equals_the_table_method():
     draw = random.Random(2)
     for _ in range(500):
