@@ -56,7 +56,7 @@ class Index:
             self.runs.append((length, _filter(keys), keys[order], item[order], offset[order]))
 
     def candidates(self, words: Words):
-        """(item, place of its first word) for each run that the texts share with an item."""
+        """(item, place of the run, place of the item's first word) for each run that a text shares with an item."""
         for length, known, keys, item, offset in self.runs:
             places, found = words.windows(length)
             passed = known[_slot(found)]
@@ -64,7 +64,7 @@ class Index:
             low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
             for n in range(int((high - low).max(initial=0))):
                 own = np.flatnonzero(low + n < high)
-                yield item[low[own] + n], places[own] - offset[low[own] + n]
+                yield item[low[own] + n], places[own], places[own] - offset[low[own] + n]
 
 
 def edits_within(item: np.ndarray, text: np.ndarray) -> int:
@@ -114,18 +114,19 @@ def _search(index: Index):
     def search(batches):
         for batch in in_chunks(batches, "text"):
             words, out = split_words(batch["text"], lower=True), {}
-            for item, place in index.candidates(words):
-                doc = np.searchsorted(words.first, np.clip(place, 0, None), side="right") - 1
-                for i, d, p in set(zip(item.tolist(), doc.tolist(), (place // 8 * 8).tolist())):
-                    if (d, i, p) in out or d >= batch.num_rows:
+            for item, run, place in index.candidates(words):
+                # The run lies inside the document, while the item's first words may be missing before its start.
+                doc = np.searchsorted(words.first, run, side="right") - 1
+                for i, d, p in set(zip(item.tolist(), doc.tolist(), ((place - words.first[doc]) // 8 * 8).tolist())):
+                    if (d, i, p) in out:
                         continue
                     one, slack = index.words[i], index.slack[i]
-                    begin = max(int(words.first[d]), p - slack)
-                    near = words.hashes[begin : min(int(words.first[d + 1]), p + 8 + len(one) + slack)]
+                    first, end = int(words.first[d]), int(words.first[d + 1])
+                    near = words.hashes[first + max(0, p - slack) : min(end, first + p + 8 + len(one) + slack)]
                     # Each word of the item that isn't near costs an edit, which settles most candidates.
                     missing = len(one) - sum(map(set(near.tolist()).__contains__, one.tolist()))
                     edits = edits_within(one, near) if missing <= slack else missing
-                    out[d, i, p] = (edits, max(0, p - int(words.first[d]))) if edits <= slack else None
+                    out[d, i, p] = (edits, max(0, p)) if edits <= slack else None
             best: dict = {}
             for (d, i, _), hit in out.items():
                 if hit:

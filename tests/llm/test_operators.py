@@ -147,6 +147,14 @@ def test_no_leak_is_missed_at_the_accepted_edit_rate(spark):
     assert found == {(d, i): n for (d, i), n in edits.items() if n <= len(items[i]) // 5}
 
 
+def test_leaks_cut_off_by_the_edge_of_a_document(spark):
+    item, noise = words(40, 7), words(30, 8)
+    texts = [" ".join(noise), " ".join(item[3:] + noise), "", " ".join(noise + item[:-3]), " ".join(item[8:]), " ".join(item[9:])]
+    bench = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.edits for r in find_leaks(docs_of(spark, texts).coalesce(1), bench).collect()}
+    assert found == {1: 3, 3: 3, 4: 8}
+
+
 def test_edit_distance_equals_the_table_method():
     draw = random.Random(2)
     for _ in range(500):
