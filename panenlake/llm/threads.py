@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panenlake.llm.blocks import stored
 
+#: Writers of a key that are all compared with a message that quotes it; of more, the latest earlier one is.
+FEW = 8
+_SPANS = 64
 _MARKS = r"^[ \t]*((?:>[ \t]?)*)"
 
 
@@ -36,11 +39,14 @@ def link_quotations(messages: DataFrame, text: str = "text", message_id: str = "
     """Order messages into conversations by what they quote, and remove the quotes.
 
     ``messages`` are numbered in the order they were sent. Lines that begin
-    with ``>`` are quoted, once for each mark. A passage quoted once belongs to
-    the first message that wrote it; the message that most of a reply's quoted
-    passages belong to is the one it answers (of several, the latest). Deeper
-    quotes only repeat what that message quoted itself, and serve where it has
-    no such passage, as when a message is missing.
+    with ``>`` are quoted, once for each mark. A reply answers the earlier message that wrote
+    most of the passages it quotes once; of several, the one that itself quotes
+    most of what the reply quotes deeper, then the latest. Deeper quotes stand in
+    for quotes of one mark that nobody wrote, as when a message is missing.
+
+    Passages such as greetings have many writers. Where each passage that a reply
+    quotes, and each two in a row, has more than ``FEW``, it is compared with the
+    latest earlier writer of each, and the latest message that it quotes in whole.
 
     Returns one row for each message: conversation_id (its first message),
     depth (replies between them), message_id, parent_id, text without quotes,
@@ -53,19 +59,64 @@ def link_quotations(messages: DataFrame, text: str = "text", message_id: str = "
     own = messages.select(messages[message_id].cast("long").alias("message_id"), role.alias("role"), F.coalesce(messages[text], F.lit("")).alias("text"))
     own = own.where("message_id is not null").groupBy("message_id").agg(F.max(F.struct("text", "role")).alias("m")).select("message_id", "m.*")
     parsed = stored(own.select("message_id", "role", _paragraphs(F.col("text")).alias("parts")), "paragraphs")
-    parts = parsed.select("message_id", F.explode("parts").alias("p")).select("message_id", "p.depth", _normal(F.col("p.passage")).alias("passage"))
-    # One writer for each passage keeps the join linear, however often a passage occurs.
-    writers = parts.where("depth = 0").groupBy("passage").agg(F.min("message_id").alias("writer"))
-    quotes = parts.where("depth > 0").groupBy("message_id", "depth", "passage").agg(F.count("*").alias("n"))
-    votes = quotes.join(writers, "passage").where("writer < message_id").groupBy("message_id", "depth", "writer").agg(F.sum("n").alias("n"))
-    best = F.max(F.struct((-F.col("depth")).alias("near"), "n", "writer"))["writer"]
-    parents = votes.groupBy("message_id").agg(best.alias("parent_id"))
+    parents = _parents(parsed)
     tree = stored(parsed.select("message_id").join(parents, "message_id", "left"), "replies")
     text_now = F.array_join(F.transform(F.filter("parts", lambda p: p["depth"] == 0), lambda p: p["passage"]), "\n\n")
     placed = _roots(tree).join(tree, "message_id").join(parsed.select("message_id", "role", text_now.alias("text")), "message_id")
     return placed.select("conversation_id", "depth", "message_id", "parent_id", "role", "text")
 
 
+def _parents(parsed: DataFrame) -> DataFrame:
+    """The message that each reply answers: message_id, parent_id."""
+    said = stored(parsed.select("message_id", F.posexplode("parts").alias("at", "p")).select("message_id", "at", "p.depth", _normal(F.col("p.passage")).alias("passage")), "passages")
+    following = F.lead("passage").over(Window.partitionBy("message_id", "depth").orderBy("at"))
+    pairs = said.select("message_id", "depth", F.concat("passage", following).alias("key")).where("key is not null")
+    single = said.select("message_id", "depth", F.col("passage").alias("key")).unionByName(pairs).distinct()
+    # What a message holds down to each depth, which a reply that quotes it in whole holds one mark deeper.
+    levels = said.groupBy("message_id", "depth").agg(F.array_join(F.sort_array(F.collect_set("passage")), "").alias("level"))
+    down = Window.partitionBy("message_id").orderBy("depth")
+
+    def whole(rows: DataFrame, marks: int) -> DataFrame:
+        digest = F.xxhash64("level", F.col("depth") - marks).cast("decimal(20,0)")
+        return rows.select("message_id", F.lit(marks).alias("depth"), F.sum(digest).over(down).cast("string").alias("key"))
+
+    writers = single.where("depth = 0").unionByName(whole(levels, 0)).select("key", "message_id")
+    quotes = single.where("depth > 0").unionByName(whole(levels.where("depth > 0"), 1)).select("key", "message_id", "depth")
+    candidates = _earlier_writers(writers, quotes, parsed).select("message_id", "depth", "writer").distinct()
+
+    held = said.groupBy("message_id").agg(F.collect_set(F.struct("depth", "passage")).alias("held"))
+    both = candidates.join(held.withColumnRenamed("held", "quoted"), "message_id").join(held.select(F.col("message_id").alias("writer"), "held"), "writer")
+    raised = F.expr("transform(filter(quoted, q -> q.depth >= depth), q -> struct(q.depth - depth as depth, q.passage as passage))")
+    both = both.select("message_id", "depth", "writer", F.array_intersect(raised, "held").alias("shared"))
+    direct = F.size(F.filter("shared", lambda p: p["depth"] == 0))
+    best = F.max(F.struct((-F.col("depth")).alias("near"), direct.alias("direct"), F.size("shared").alias("all"), "writer"))["writer"]
+    return both.where(direct > 0).groupBy("message_id").agg(best.alias("parent_id"))
+
+
+def _earlier_writers(writers: DataFrame, quotes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Earlier writers of each quoted key: all if they are few, else the latest.
+
+    Messages are dealt into spans of ids, so the rows of a frequent key are
+    searched in many tasks; only its last writer in each span is carried on.
+    """
+    bounds = sorted({int(b) for b in messages.approxQuantile("message_id", [n / _SPANS for n in range(1, _SPANS)], 0.2 / _SPANS)})
+    span = sum(((F.col("message_id") >= b).cast("int") for b in bounds), F.lit(0))
+    rows = writers.withColumns({"depth": F.lit(None).cast("int"), "writer": F.col("message_id")}).unionByName(
+        quotes.withColumn("writer", F.lit(None).cast("long"))).withColumn("span", span)
+    rows = stored(rows, "quoted-keys")
+    before = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    spans = rows.groupBy("key", "span").agg(F.max("writer").alias("last"))
+    carried = spans.select("key", "span", F.max("last").over(Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    latest = rows.withColumn("near", F.max("writer").over(before)).where("depth is not null").join(carried, ["key", "span"])
+    latest = latest.select("message_id", "depth", F.coalesce("near", "carried").alias("writer")).where("writer is not null")
+
+    rank = F.row_number().over(Window.partitionBy("key", "span").orderBy("message_id"))
+    some = rows.where("writer is not null").select("key", "span", "message_id", "writer").withColumn("rank", rank).where(F.col("rank") <= FEW + 1)
+    few = some.groupBy("key").agg(F.collect_list("writer").alias("writers")).where(F.size("writers").between(2, FEW))
+    every = rows.where("depth is not null").select("key", "message_id", "depth").join(few, "key").select("message_id", "depth", F.explode("writers").alias("writer"))
+    return latest.unionByName(every.where("writer < message_id"))
+
+
 def _roots(tree: DataFrame) -> DataFrame:
     """Each message's first ancestor and its distance, doubling the reach of every message in each pass."""
     at = tree.select("message_id", F.coalesce("parent_id", "message_id").alias("conversation_id"), F.col("parent_id").isNotNull().cast("long").alias("depth"))

@@ -220,6 +220,23 @@ def test_replies_follow_what_they_quote(spark):
     assert sorted(found) == [(0, 0, 0, "Shall we meet?\n\nI bring tea."), (0, 1, 1, "Yes.\n\nGood."), (0, 2, 2, "Fine."), (3, 0, 3, "Other."), (4, 0, 4, ""), (5, 0, 5, "Hm.")]
 
 
+def test_replies_stay_in_their_conversation_when_passages_repeat(spark):
+    # Made-up exchanges that begin alike and thank alike, written in turn.
+    n, texts = 12, {}
+    for c in range(n):
+        texts[c] = f"Hello.\n\nQuestion {c}?"
+        texts[n + c] = f"> Hello.\n>\n> Question {c}?\n\nThanks."
+        texts[2 * n + c] = f"> Thanks.\n>\n>> Hello.\n>>\n>> Question {c}?\n\nBye."
+    # These quote only what all conversations hold: the latest message before them that wrote it is meant.
+    texts |= {100: "Hello.", 101: "> Hello.\nHi.", 102: "Hello.", 103: "> Hello.\nHi."}
+    # Two passages that several wrote, but only one message wrote both.
+    texts |= {200: "Red.\n\nMiddle.\n\nBlue.", 201: "Red.", 202: "Blue.", 203: "> Red.\n\nYes.\n\n> Blue.\n\nNo."}
+    messages = spark.createDataFrame(list(texts.items()), "message_id long, text string")
+    parents = {r.message_id: r.parent_id for r in link_quotations(messages).collect()}
+    expected = {i: None if i < n else i - n for i in range(3 * n)} | {100: None, 101: 100, 102: None, 103: 102, 200: None, 201: None, 202: None, 203: 200}
+    assert parents == expected
+
+
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     def changes(*rows):
         return spark.createDataFrame(rows, "change string, source string, lang string, tokenizer string, tokens long, old_tokens long")
