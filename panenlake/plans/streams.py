@@ -3,7 +3,8 @@
 Each job processes all reports that have arrived (``availableNow``) and
 returns its result table. Output and checkpoints live under the lake's
 shared folder, one for each source, so a job that runs again, in this
-application or a later one, resumes from its checkpoint.
+application or a later one, resumes from its checkpoint. Once a file that it
+has read is replaced in place, it starts anew.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ REPORT_FILES = f"{HARVEST_REPORTS}.parquet"
 
 
 def _paths(spark: SparkSession, name: str, source: str) -> streams.StreamPaths:
-    root = lasting_workspace(spark, f"stream/{name}", source)
+    root = streams.progress_folder(spark, lasting_workspace(spark, f"stream/{name}", source), source, REPORT_FILES)
     return streams.StreamPaths(f"{root}/output", f"{root}/progress")
 
 

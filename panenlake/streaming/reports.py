@@ -72,6 +72,33 @@ class StreamPaths:
     checkpoint: str
 
 
+def progress_folder(spark: SparkSession, root: str, source_dir: str, pattern: str) -> str:
+    """The numbered folder below ``root`` whose ``progress`` fits the files in ``source_dir``, or a new one.
+
+    Spark reads each path once, so it would skip a file that was replaced in
+    place. Its log of files read tells when each was last changed; where that
+    no longer holds, the job starts again in the next folder. Files that were
+    added or taken away leave the progress as it is.
+    """
+    def path(column: str):  # Spark writes both file:/ and file:///
+        return F.regexp_replace(column, "^file:/+", "file:/").alias("file")
+
+    try:
+        log = spark.read.text(f"{root}/*/progress/sources/*/*")
+    except AnalysisException:
+        return f"{root}/0"
+    read = log.select(
+        F.regexp_extract("_metadata.file_path", "/([0-9]+)/progress/sources/", 1).cast("int").alias("number"),
+        F.get_json_object("value", "$.path").alias("read"), F.get_json_object("value", "$.timestamp").cast("long").alias("read_as_of")
+    ).withColumn("file", path("read"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(source_dir).select(
+        path("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time").alias("changed"))
+    replaced = F.coalesce(F.bool_or(F.col("changed") != F.col("read_as_of")), F.lit(False)).alias("replaced")
+    found = read.join(files, "file", "left").groupBy("number").agg(replaced).collect()
+    fitting = [row.number for row in found if not row.replaced]
+    return f"{root}/{max(fitting) if fitting else max((row.number for row in found), default=-1) + 1}"
+
+
 def store_new(stream: DataFrame, paths: StreamPaths, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Store what ``choose`` makes of arriving reports, each report_id once; returns all rows stored so far.
 

@@ -6,12 +6,15 @@ table order, with resent copies landing in later files than their originals.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from panenlake.operators import cleaning, reports as report_ops
+from panenlake.plans import streams as plans
 from panenlake.sources.tables import REPORT_SCHEMA, reports
 from panenlake.streaming import reports as streams
 from tests.conftest import assert_same_rows
@@ -119,3 +122,35 @@ def test_upsert_equals_latest_report_whatever_the_batches(spark, sf01, arrivals,
     got = streams.upsert_plots(spark, src, f"{out}/plots", f"{out}/ckpt", "*.parquet", files_per_batch)
     expected = report_ops.current_plot_harvest(reports(spark, sf01))
     assert_same_rows(_rows(got), _rows(expected.select(*got.columns)))
+
+
+def test_a_replaced_file_is_read_again_and_an_added_one_resumes(spark, arrivals):
+    src, root = f"{_scratch()}/a b", _scratch()
+
+    def put(rows, name):
+        os.makedirs(src, exist_ok=True)
+        pq.write_table(spark.createDataFrame(rows, REPORT_SCHEMA).toArrow(), f"{src}/{name}")
+
+    def run():
+        folder = streams.progress_folder(spark, root, src, "*.parquet")
+        paths = streams.StreamPaths(f"{folder}/output", f"{folder}/progress")
+        return folder, {r.report_id for r in streams.store_new(
+            streams.report_stream(spark, src, "*.parquet"), paths, lambda r: r.select("report_id", "reported_at")).collect()}
+
+    ids = [{r.report_id for r in rows} for rows in arrivals]
+    put(arrivals[0], "one.parquet")
+    first = run()
+    put(arrivals[1], "two.parquet")
+    assert first == (f"{root}/0", ids[0]) and run() == (f"{root}/0", ids[0] | ids[1])
+    put(arrivals[2], "one.parquet")
+    assert run() == run() == (f"{root}/1", ids[2] | ids[1])
+
+
+def test_registered_streams_see_a_replaced_table(spark, sf01):
+    data = _scratch()
+    for source in (sf01.replace("sf0.01", "sf0.001"), sf01):
+        with open(f"{source}/harvest_reports.parquet", "rb") as old, open(f"{data}/harvest_reports.parquet", "wb") as new:
+            new.write(old.read())
+        alerts = plans.stream_late_report_alerts(spark, data)
+        expected = report_ops.late_reports(reports(spark, source))
+        assert {r.report_id for r in alerts.collect()} == {r.report_id for r in expected.collect()}
