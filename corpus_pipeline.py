@@ -22,16 +22,26 @@ from panenlake.llm.similar import similar_documents
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key of their id and text, since ids can be null or repeat."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    good = quality_rules(docs).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(COLUMNS)
+    keyed = _keyed(docs)
+    good = quality_rules(keyed, doc_id="row_key").where("kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(good, "row_key", "left_semi").select(COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones: that with the smallest id."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """One document of each group of similar ones: that with the smallest id, or any if none has an id."""
+    keyed = _keyed(docs)
+    groups = similar_documents(keyed, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    ids = keyed.select("row_key", "doc_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    first = groups.join(ids, "row_key").groupBy("component_id").agg(smallest.alias("row_key")).select("row_key")
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

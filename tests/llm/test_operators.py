@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_good, keep_one_of_similar
 from panenlake.llm import simple8b
 from panenlake.llm.bpe import encode_and_decode
 from panenlake.llm.components import components
@@ -254,3 +255,14 @@ def test_empty_tables_and_repeated_ids(spark):
     for operator in operators:
         assert operator(none).count() == 0
         assert operator(docs_of(spark, ["one two", "one two", "three", None], [1, 1, 1, None])).count() == 4
+
+
+def test_corpus_stages_with_null_and_repeated_ids(spark):
+    good = [f"the {' '.join(words(30, 70 + i))} and of to be with that have" for i in range(4)]
+    rows = [(None, good[0]), (None, good[1]), (3, good[2]), (3, good[2]), (2, good[2] + " it"), (5, good[3]), (5, "bad"), (None, "bad")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = keep_good(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in rows if t != "bad")
+    left = keep_one_of_similar(spark, kept, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted([(0, good[0]), (0, good[1]), (2, good[2] + " it"), (5, good[3])])
+    assert keep_one_of_similar(spark, docs.where("doc_id = 3"), "").count() == 1
