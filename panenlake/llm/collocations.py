@@ -4,6 +4,9 @@ Tasks count phrases in a HAT-trie: hash containers below a shallow trie of word
 ids. A container that fills up bursts between two words, and when a task's trie
 holds too much, its fullest subtrees leave as sorted runs. The runs of all tasks
 meet by the beginning of their phrases, where Spark adds them up.
+
+Three words can only be frequent together if both their pairs are, so pairs are
+counted first, and a filter of bounded size spares the tries most other triples.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panenlake.llm.blocks import stored
-from panenlake.llm.words import in_chunks
+from panenlake.llm.sketch import counted, may_hold
+from panenlake.llm.words import byte_hashes, in_chunks, mix, text_bytes
 
 #: Phrases end at these; the byte that replaces them occurs in no UTF-8 text.
 _STOPS, _END = b".,;:!?\n\x0b\x0c\r", b"\xff"
@@ -34,12 +38,29 @@ RUN = "lang string, head string, last string, n long"
 _PARTS = 16
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, at = text_bytes(words)
+    return byte_hashes(data, at[:-1], at[1:])
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of pairs of words, from the words' hashes."""
+    return mix(mix(first) + second)
+
+
 class WordIds(dict):
     """Numbers words as they come; 0 is the end of a stretch."""
 
     def __init__(self):
         super().__init__({_END: 0})
         self.names = [b""]
+        self._hashes = np.zeros(0, np.uint64)
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, by its number."""
+        if len(self._hashes) < len(self.names):
+            self._hashes = np.concatenate([self._hashes, _hashes(pa.array(self.names[len(self._hashes) :], pa.binary()))])
+        return self._hashes
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.names)
@@ -48,7 +69,7 @@ class WordIds(dict):
 
 
 class PhraseTrie:
-    """How often each run of three words occurs, shorter ones at the end of a stretch included.
+    """How often each run of words occurs: of up to two, or of three whose pairs are in the filter ``pairs``.
 
     A run is one number made of its word ids, so runs in ascending order are the
     leaves of the trie in order, and a container holds those from its border on.
@@ -56,7 +77,8 @@ class PhraseTrie:
     or third ones. What a shorter phrase counts is the sum of its subtree.
     """
 
-    def __init__(self):
+    def __init__(self, pairs: np.ndarray | None = None):
+        self._pairs = pairs
         self.words, self._borders, self._containers = WordIds(), [0], [Counter()]
 
     def __len__(self) -> int:
@@ -66,8 +88,14 @@ class PhraseTrie:
         """Count the runs that begin at the first ``n`` words."""
         ids = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         second = np.append(ids[1:], 0)
-        third = np.where(second, np.append(second[1:], 0), 0)
-        runs = np.sort(((ids << 2 * _BITS) | (second << _BITS) | third)[:n][ids[:n] != 0])
+        runs = (ids << 2 * _BITS) | (second << _BITS)
+        counts = ids != 0
+        if self._pairs is not None:
+            hashes = self.words.hashes()[ids]
+            frequent = may_hold(self._pairs, _pair_keys(hashes, np.roll(hashes, -1)))
+            third = np.append(second[1:], 0)
+            runs, counts = runs | third, counts & (second != 0) & (third != 0) & frequent & np.append(frequent[1:], False)
+        runs = np.sort(runs[:n][counts[:n]])
         cuts = [0, *np.searchsorted(runs, self._borders[1:]).tolist(), len(runs)]
         for i in reversed(range(len(self._containers))):
             self._containers[i].update(runs[cuts[i] : cuts[i + 1]].tolist())
@@ -99,7 +127,7 @@ class PhraseTrie:
         return runs[order], counts[order]
 
 
-def _rows(trie: PhraseTrie, lang: str, left: int):
+def _rows(trie: PhraseTrie, lang: str, left: int, lengths: tuple[int, ...]):
     """A sorted run of a trie as rows: each phrase without its last word, that word, and a count. Single words have no last one."""
     runs, counts = trie.spill(left)
     if not len(runs):
@@ -109,7 +137,7 @@ def _rows(trie: PhraseTrie, lang: str, left: int):
     def name(ids: np.ndarray) -> pa.Array:
         return names.take(pa.array(ids & _MASK))
 
-    for words in (1, 2, 3):
+    for words in lengths:
         phrases = runs >> (3 - words) * _BITS
         first = np.flatnonzero(np.diff(phrases, prepend=-1))
         n, phrases = np.add.reduceat(counts, first), phrases[first]
@@ -123,8 +151,9 @@ def _rows(trie: PhraseTrie, lang: str, left: int):
         yield from pa.table({"lang": pa.array([lang] * len(n), pa.string()), "head": head, "last": last, "n": n}).to_batches(1 << 16)
 
 
-def _count(batches):
+def _count(batches, pairs: np.ndarray | None = None):
     tries: dict[str, PhraseTrie] = {}
+    lengths = (1, 2) if pairs is None else (3,)
     for batch in in_chunks(batches, "text"):
         texts: dict[str, list[str]] = {}
         for lang, text in zip(*(column.to_pylist() for column in batch.columns)):
@@ -133,23 +162,34 @@ def _count(batches):
             data = "\n".join(own).encode().lower().translate(_TO_END)  # bytes.lower changes A-Z only
             words = data.replace(_END, b" " + _END + b" ").split()
             for at in range(0, len(words), SLICE):
-                trie = tries.setdefault(lang, PhraseTrie())
+                trie = tries.setdefault(lang, PhraseTrie(pairs))
                 trie.add(words[at : at + SLICE + 2], SLICE)
                 if len(trie.words.names) > _MASK - 2 * SLICE:  # the next slice might run out of ids
-                    yield from _rows(tries.pop(lang), lang, 0)
+                    yield from _rows(tries.pop(lang), lang, 0, lengths)
                 while sum(map(len, tries.values())) > TASK:
                     fullest = max(tries, key=lambda name: len(tries[name]))
-                    yield from _rows(tries[fullest], fullest, len(tries[fullest]) // 2)
+                    yield from _rows(tries[fullest], fullest, len(tries[fullest]) // 2, lengths)
     for lang, trie in tries.items():
-        yield from _rows(trie, lang, 0)
+        yield from _rows(trie, lang, 0, lengths)
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10) -> DataFrame:
     """How often each phrase of two or three words occurs, if ``least`` times or more, and each single word: lang, head, last, n."""
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    runs = texts.mapInArrow(_count, RUN).withColumn("part", F.pmod(F.hash("last"), F.lit(_PARTS)))
-    counts = runs.repartition("lang", "head", "part").groupBy("lang", "head", "part", "last").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | F.col("last").isNull()).select("lang", "head", "last", "n")
+
+    def totals(count, name: str) -> DataFrame:
+        runs = texts.mapInArrow(count, RUN).withColumn("part", F.pmod(F.hash("last"), F.lit(_PARTS)))
+        counts = runs.repartition("lang", "head", "part").groupBy("lang", "head", "part", "last").agg(F.sum("n").alias("n"))
+        return stored(counts.where((F.col("n") >= least) | F.col("last").isNull()).select("lang", "head", "last", "n"), name)
+
+    def keys(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"key": _pair_keys(_hashes(batch.column(0)), _hashes(batch.column(1))).view(np.int64)})
+
+    short = totals(_count, "pair-counts")
+    pairs = short.where("last is not null")
+    frequent = texts.sparkSession.sparkContext.broadcast(counted(pairs.select("head", "last").mapInArrow(keys, "key long"), pairs.count(), 1))
+    return short.union(totals(lambda batches: _count(batches, frequent.value), "triple-counts"))
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 10, covered: int = 50, top: int = 2000) -> DataFrame:
@@ -164,7 +204,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     line break or one of ``.,;:!?``. A null language is ``und``; null and empty
     texts have no words; repeated rows count each time; other columns are ignored.
     """
-    counts = stored(phrase_counts(docs, text, lang, least), "phrase-counts")
+    counts = phrase_counts(docs, text, lang, least)
     phrase = F.concat_ws(" ", "head", "last")
     known = counts.where(F.col("n") >= least).select("lang", phrase.alias("part"), "n")
     found = counts.where("last is not null").select("lang", phrase.alias("phrase"), "head", "last", F.col("n").alias("a"))

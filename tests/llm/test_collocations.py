@@ -6,13 +6,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from panenlake.llm import collocations as module
 from panenlake.llm.collocations import collocations
 
 
-def by_brute_force(docs, least, covered, top):
+def phrase_counts(docs):
     counts, total = defaultdict(Counter), Counter()
     for lang, text in docs:
         lang = "und" if lang is None else lang
@@ -21,7 +23,11 @@ def by_brute_force(docs, least, covered, top):
             words = tuple(re.findall(r"[^\x20\x09]+", piece))
             total[lang] += len(words)
             counts[lang].update(words[i : i + n] for n in (1, 2, 3) for i in range(len(words) - n + 1))
-    rows = []
+    return counts, total
+
+
+def by_brute_force(docs, least, covered, top):
+    (counts, total), rows = phrase_counts(docs), []
     for lang, f in counts.items():
         found = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
         best = []
@@ -44,18 +50,26 @@ def made_up_docs():
 
 
 @pytest.mark.parametrize("task,container,piece", [(1 << 19, 1 << 14, 1 << 18), (300, 20, 97)])
-def test_equals_brute_force_however_often_tries_spill(spark, monkeypatch, task, container, piece):
-    # Workers get these numbers with the functions that use them.
+def test_tries_lose_no_phrase_however_often_they_spill(monkeypatch, task, container, piece):
     for name, value in (("TASK", task), ("CONTAINER", container), ("SLICE", piece)):
         monkeypatch.setattr(module, name, value)
-    tries = list(module._count(iter(spark.createDataFrame(made_up_docs(), "lang string, text string").where("text is not null").fillna({"lang": "und"}).toArrow().to_batches())))
-    assert (len(tries) > 30) == (task < 1000)
-    held = Counter()
-    for batch in tries:
-        for row in batch.to_pylist():
-            held[row["lang"], row["head"], row["last"]] += row["n"]
-    assert held["en", "very common", "phrase"] == 40 and held["de", "w1", None] == held["de", "w1", "w2"] + (20_000 % 700 == 2)
+    docs = [(lang or "und", text) for lang, text in made_up_docs() if text is not None]
+    every_pair = np.full((2, 8192), 255, np.uint8)
+    held, runs = Counter(), 0
+    for pairs in (None, every_pair):
+        batch = pa.RecordBatch.from_pydict({"lang": [lang for lang, _ in docs], "text": [text for _, text in docs]})
+        for run in module._count(iter([batch]), pairs):
+            runs += 1
+            for row in run.to_pylist():
+                held[row["lang"], *(row["head"] + " " + (row["last"] or "")).split(" ")] += row["n"]
+    assert (runs > 100) == (task < 1000)
+    expected = Counter()
+    for lang, f in phrase_counts(docs)[0].items():
+        expected.update({(lang, *p, *([""] if len(p) == 1 else [])): n for p, n in f.items()})
+    assert held == expected
+
 
+def test_equals_brute_force(spark):
     docs = [(t, lang, 1, "x") for lang, t in made_up_docs()]
     rows = spark.createDataFrame(docs, "text string, lang string, n int, head string").repartition(3)
     found = sorted(map(tuple, collocations(rows, least=10, covered=50, top=25).collect()))
