@@ -6,17 +6,16 @@ results map-side and are numerically stable. Solving a least-squares fit
 then needs only the few moments per group, so the solve is plain column
 arithmetic on a table of one row per group.
 
-The exact median is a distributed selection: rows are range-partitioned on
-(group, value), each partition counts its rows per group, and only the
-blocks that hold the middle ranks are ranked. No group, however hot, is
-gathered into one task.
+The exact median is a distributed selection: approximate quantiles bracket
+the middle of every group, and only values inside the bracket are ranked. No
+group, however hot, is gathered or sorted as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panenlake.functions.expressions import safe_ratio
@@ -123,62 +122,43 @@ def approx_distinct(df: DataFrame, group: str, value: str, name: str, rsd: float
     return df.groupBy(group).agg(F.count(F.lit(1)).alias("n_baris"), F.approx_count_distinct(value, rsd).alias(name))
 
 
-# Rows per range partition of the exact median. Only the one or two
-# partitions holding a group's middle ranks are sorted, so this bounds the
-# largest sort any task does, however large a group is.
-MEDIAN_BLOCK_ROWS = 2_000_000
+# Approximate quantiles miss by one rank in this many; the median's bracket is twenty times as wide.
+MEDIAN_ACCURACY = 10_000
 
 
-def median_partitions(df: DataFrame, block_rows: int = MEDIAN_BLOCK_ROWS) -> int:
-    """Enough range partitions that each holds about ``block_rows`` rows, and never fewer than the shuffle width."""
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, -(-df.count() // block_rows))
+def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per group; the mean of the two middle values for an even count. Nulls don't count.
 
-
-def exact_median(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
-    """Exact median of ``value`` per group; the mean of the two middle values for an even count.
-
-    Rows are range-partitioned on (group, value, tiebreak) and checkpointed,
-    so every partition holds one contiguous slice of each group's order. A
-    per-partition count locates the one or two blocks that hold the middle
-    ranks; only those blocks are ranked. The number of partitions grows with
-    the row count, so a block stays near ``MEDIAN_BLOCK_ROWS`` rows.
+    One pass finds two values that surely enclose the middle. A second counts the
+    rows below them and each distinct value in between, about one row in 500, and
+    running totals of those counts point out the middle values. Both passes
+    combine map-side.
     """
-    spark: SparkSession = df.sparkSession
-    parts = partitions or median_partitions(df)
-    base = df.select(F.col(group).alias("_g"), F.col(value).alias("_v"), F.monotonically_increasing_id().alias("_t"))
-    ranged = base.repartitionByRange(parts, "_g", "_v", "_t").withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
-
-    blocks = ranged.groupBy("_g", "_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    by_pid = Window.partitionBy("_g").orderBy("_pid")
-    blocks = blocks.select(
-        "_g", "_pid", "_cnt",
-        F.coalesce(F.sum("_cnt").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(Window.partitionBy("_g")).alias("_n"),
-    )
-    # 1-based ranks of the middle values: equal for an odd count.
-    blocks = blocks.withColumn("_k1", F.floor((F.col("_n") + 1) / 2)).withColumn("_k2", F.floor(F.col("_n") / 2) + 1)
-    wanted = blocks.filter(_block_holds("_k1") | _block_holds("_k2")).select("_g", "_pid", "_off", "_k1", "_k2")
+    rows, margin, v = df.select(group, value).where(F.col(value).isNotNull()), 10 / MEDIAN_ACCURACY, F.col(value)
+    around = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], MEDIAN_ACCURACY)
+    brackets = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), around.alias("_around"))
+    lower = rows.join(brackets, group).where(v <= F.col("_around")[1])
+    counts = lower.groupBy(group, "_n", F.when(v >= F.col("_around")[0], v).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(group).orderBy(F.col("_v").asc_nulls_first()))
 
-    rows = ranged.join(wanted, ["_g", "_pid"])
-    local = F.row_number().over(Window.partitionBy("_g", "_pid").orderBy("_v", "_t"))
-    ranked = rows.withColumn("_rank", F.col("_off") + local)
-    middle = ranked.filter((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
-    # One middle row for an odd count, two for an even count: their mean is the median.
-    med = middle.groupBy("_g").agg(F.avg("_v").alias("median"))
-    return med.select(F.col("_g").alias(group), "median")
+    def at(rank):
+        return F.min(F.when(F.col("_upto") >= rank, F.col("_v")))
 
+    middle = (at(F.floor((F.col("_n") + 1) / 2)) + at(F.floor(F.col("_n") / 2) + 1)) / 2
+    return counts.withColumn("_upto", upto).groupBy(group).agg(middle.alias("median"))
 
-def _block_holds(rank: str):
-    return (F.col(rank) > F.col("_off")) & (F.col(rank) <= F.col("_off") + F.col("_cnt"))
 
+def ratio_to_median(df: DataFrame, group: str, value: str, key: str, factor: float = 100.0,
+                    typical: DataFrame | None = None) -> DataFrame:
+    """Rows whose value is infinite or exceeds ``factor`` times their group's exact median; NaN is neither.
 
-def ratio_to_median(df: DataFrame, group: str, value: str, key: str, factor: float = 100.0) -> DataFrame:
-    """Rows whose value exceeds ``factor`` times their group's exact median."""
-    med = exact_median(df, group, value).withColumnRenamed("median", "median_komoditas")
-    joined = df.select(key, group, value).join(med, group)
-    flagged = joined.filter(F.col(value) > F.col("median_komoditas") * F.lit(factor))
+    The median is that of ``typical``, by default all rows. In a group without
+    one, only infinite values are reported, with a null median and ratio.
+    """
+    med = exact_median(df if typical is None else typical, group, value).withColumnRenamed("median", "median_komoditas")
+    joined = df.select(key, group, value).join(med, group, "left")
+    v = F.col(value)
+    flagged = joined.filter(~F.isnan(v) & ((v == float("inf")) | (v > F.col("median_komoditas") * F.lit(factor))))
     return flagged.select(key, group, value, "median_komoditas", safe_ratio(value, "median_komoditas").alias("rasio"))
 
 

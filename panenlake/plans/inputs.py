@@ -49,9 +49,9 @@ def gold(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL for DuckDB over the lake tables registered as views under
 # their own names. The fragments below are the SQL forms of the views above.
 
-_REPORT_DOUBLES = ("luas_panen_ha", "produksi_ton", "curah_hujan_mm", "kelembapan_pct", "suhu_celsius")
+REPORT_DOUBLES = ("luas_panen_ha", "produksi_ton", "curah_hujan_mm", "kelembapan_pct", "suhu_celsius")
 COMPLETE_REPORT_SQL = " AND ".join(
-    [f"{c} IS NOT NULL" for c in tables.REPORT_COLUMNS] + [f"NOT isnan({c})" for c in _REPORT_DOUBLES]
+    [f"{c} IS NOT NULL" for c in tables.REPORT_COLUMNS] + [f"NOT isnan({c})" for c in REPORT_DOUBLES]
 )
 YIELD_SQL = "produksi_ton / NULLIF(luas_panen_ha, 0)"
 BAND_SQL = "CASE WHEN produktivitas >= 5 THEN 'Tinggi' WHEN produktivitas >= 3 THEN 'Sedang' ELSE 'Rendah' END"

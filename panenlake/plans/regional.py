@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panenlake.functions.expressions import is_finite
 from panenlake.functions.text import canonical_sql, district_name_sql, district_type_sql
-from panenlake.operators import cleaning, plots
+from panenlake.operators import cleaning, corrections, plots, regions
 from panenlake.operators import reports as ops
 from panenlake.plans import inputs
 from panenlake.sources import tables
@@ -48,6 +48,22 @@ def rain_band_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rain_band_yield(inputs.canonical_silver(spark, data_dir, finite_yield=True))
 
 
+def drilldown_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production and yield from the whole region down to province, district and commodity, per year."""
+    return regions.drilldown(cleaning.deduped_silver(tables.reports(spark, data_dir)))
+
+
+def yield_gap_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production that each district loses against the rest of its province, per commodity."""
+    rows = cleaning.deduped_silver(tables.reports(spark, data_dir))
+    return regions.yield_gap(rows.filter(is_finite("produktivitas")))
+
+
+def reports_to_correct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district offices' worklist: every report that Silver drops, and why."""
+    return corrections.reports_to_correct(tables.reports(spark, data_dir))
+
+
 def heavy_hitter_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.heavy_hitter_districts(tables.reports(spark, data_dir), 10)
 
@@ -231,3 +247,53 @@ FROM (
   FROM harvest_reports GROUP BY report_id, sumber)
 GROUP BY sumber
 """
+
+_PLACED_SQL = f"""
+SELECT report_id, provinsi_kanonik AS provinsi, {district_name_sql('kabupaten_kota')} AS kabupaten_kota,
+       {district_type_sql('kabupaten_kota')} AS jenis, komoditas_kanonik AS komoditas, tahun, luas_panen_ha, produksi_ton, produktivitas
+"""
+
+DRILLDOWN_PRODUCTION_SQL = f"""
+WITH r AS ({_PLACED_SQL} FROM ({inputs.canonical_silver_sql()})),
+g AS (
+  SELECT 3 - grouping(provinsi) - grouping(kabupaten_kota) - grouping(komoditas) AS tingkat, provinsi, kabupaten_kota, jenis, komoditas, tahun,
+         count(*) AS n, sum(luas_panen_ha) AS total_luas, sum(produksi_ton) AS total_produksi
+  FROM r GROUP BY GROUPING SETS ((), (tahun), (provinsi), (provinsi, tahun), (provinsi, kabupaten_kota, jenis), (provinsi, kabupaten_kota, jenis, tahun),
+    (provinsi, kabupaten_kota, jenis, komoditas), (provinsi, kabupaten_kota, jenis, komoditas, tahun)))
+SELECT g.tingkat::INTEGER AS tingkat, g.provinsi, g.kabupaten_kota, g.jenis, g.komoditas, g.tahun, g.n, g.total_luas, g.total_produksi,
+       g.total_produksi / NULLIF(g.total_luas, 0) AS produktivitas, g.total_produksi * 100 / NULLIF(p.total_produksi, 0) AS share_persen
+FROM g JOIN g p ON p.tingkat = greatest(g.tingkat - 1, 0) AND p.tahun IS NOT DISTINCT FROM g.tahun AND (g.tingkat < 2 OR p.provinsi = g.provinsi)
+  AND (g.tingkat < 3 OR (p.kabupaten_kota = g.kabupaten_kota AND p.jenis = g.jenis))
+"""
+
+YIELD_GAP_BY_DISTRICT_SQL = f"""
+WITH r AS ({_PLACED_SQL} FROM ({inputs.canonical_silver_sql(finite_yield=True)})),
+m AS (SELECT komoditas, median(produktivitas) AS m FROM r GROUP BY 1),
+u AS (SELECT r.* FROM r JOIN m USING (komoditas) WHERE produktivitas <= 100 * m.m AND luas_panen_ha > 0),
+d AS (SELECT provinsi, kabupaten_kota, jenis, komoditas, count(*) AS n, sum(luas_panen_ha) AS total_luas, sum(produksi_ton) / sum(luas_panen_ha) AS produktivitas
+      FROM u GROUP BY ALL),
+o AS (SELECT d.provinsi, d.kabupaten_kota, d.jenis, d.komoditas, sum(u.produksi_ton) / sum(u.luas_panen_ha) AS produktivitas_lain
+      FROM d JOIN u ON u.provinsi = d.provinsi AND u.komoditas = d.komoditas AND (u.kabupaten_kota <> d.kabupaten_kota OR u.jenis <> d.jenis) GROUP BY ALL)
+SELECT d.*, produktivitas_lain, CASE WHEN produktivitas_lain IS NOT NULL THEN greatest((produktivitas_lain - produktivitas) * total_luas, 0) END AS potensi_ton
+FROM d LEFT JOIN o USING (provinsi, kabupaten_kota, jenis, komoditas)
+"""
+
+_MISSING_SQL = ", ".join(
+    f"CASE WHEN {c} IS NULL{f' OR isnan({c})' if c in inputs.REPORT_DOUBLES else ''} THEN '{c}' END" for c in tables.REPORT_COLUMNS
+)
+
+
+def _proposed_sql(col: str) -> str:
+    return (
+        f"CASE WHEN d.{col} IS NULL THEN (SELECT CASE WHEN count(DISTINCT {canonical_sql(f'o.{col}')}) = 1 THEN min({canonical_sql(f'o.{col}')}) END "
+        f"FROM harvest_reports o WHERE o.plot_id = d.plot_id) END AS usulan_{col}"
+    )
+
+
+REPORTS_TO_CORRECT_SQL = f"""
+WITH d AS (SELECT *, list_filter([{_MISSING_SQL}], lambda x: x IS NOT NULL) AS kosong FROM ({_ONE_REPORT_SQL})
+           WHERE NOT coalesce({inputs.COMPLETE_REPORT_SQL} AND {inputs.YIELD_SQL} > 0, false))
+SELECT report_id, plot_id, kabupaten_kota, sumber, CASE WHEN len(kosong) = 0 THEN ['produktivitas'] ELSE kosong END AS masalah,
+       {_proposed_sql('provinsi')}, {_proposed_sql('komoditas')}
+FROM d
+"""

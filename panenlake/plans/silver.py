@@ -10,12 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panenlake.operators import cleaning, quality
 from panenlake.operators.panel import refine_wide as refine_wide_rows
 from panenlake.plans import inputs
 from panenlake.session import workspace
-from panenlake.sources import files, tables
+from panenlake.sources import files, landing, tables
+
+
+SILVER_SCHEMA = T.StructType([*tables.REPORT_SCHEMA.fields, T.StructField("produktivitas", T.DoubleType()), T.StructField("kategori_produktivitas", T.StringType())])
 
 
 @dataclass
@@ -34,23 +38,45 @@ def _observed_refine(bronze: DataFrame, refine, name: str):
     return start, complete, positive, refine(counted, complete, positive)
 
 
+def _refine_reports(bronze: DataFrame, band: bool = True):
+    def refine(df, complete, positive):
+        kept = cleaning.drop_incomplete(df).observe(complete, F.count(F.lit(1)).alias("n"))
+        rows = cleaning.keep_positive(cleaning.with_productivity(kept)).observe(positive, F.count(F.lit(1)).alias("n"))
+        return cleaning.with_productivity_band(rows) if band else rows
+
+    return _observed_refine(bronze, refine, "refine_long")
+
+
 def refine_long_job(spark: SparkSession, source: str, dest: str, band: bool = True) -> RefineResult:
     """Bronze Parquet reports to the Silver long table at ``dest``, replacing any earlier one.
 
     Fails before any work when ``source`` is missing.
     """
-    bronze = tables.read_declared(spark, source, tables.REPORT_SCHEMA)
+    start, complete, positive, out = _refine_reports(tables.read_declared(spark, source, tables.REPORT_SCHEMA), band)
+    files.write_parquet(out, dest)
+    return RefineResult(dest, start.get["n"], complete.get["n"], positive.get["n"])
 
-    def refine(df, complete, positive):
-        kept = cleaning.drop_incomplete(df).observe(complete, F.count(F.lit(1)).alias("n"))
-        rows = cleaning.keep_positive(cleaning.with_productivity(kept)).observe(positive, F.count(F.lit(1)).alias("n"))
-        return cleaning.with_productivity_band(rows) if band else rows
 
-    start, complete, positive, out = _observed_refine(bronze, refine, "refine_long")
-    files.write_parquet(out, dest)
+def csv_to_silver_job(spark: SparkSession, source: str, bronze: str, dest: str) -> RefineResult:
+    """Headed CSV files of harvest reports to the Silver long table, itself headed CSV, replacing any earlier one.
+
+    The files first land in ``bronze`` with every value as it arrived; Silver is
+    made from that copy. Columns go by name, and each file is read by one task.
+    Text that is no value of its column's type counts as missing.
+    """
+    files.ingest_bronze(spark, source, bronze)
+    landed = spark.read.parquet(bronze)
+    reports = landed.select(*[landing.typed(F.col(f.name), f.dataType.simpleString()).alias(f.name) for f in tables.REPORT_SCHEMA.fields])
+    start, complete, positive, out = _refine_reports(reports)
+    files.write_csv(out, dest)
     return RefineResult(dest, start.get["n"], complete.get["n"], positive.get["n"])
 
 
+def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The Silver long table that ``csv_to_silver_job`` wrote."""
+    return files.read_csv(spark, path, SILVER_SCHEMA)
+
+
 def refine_wide_job(spark: SparkSession, source: str, dest: str, year: int = 2023) -> RefineResult:
     """Bronze district panel to the Silver wide table (Parquet) at ``dest``, replacing any earlier one."""
     bronze = tables.read_declared(spark, source, tables.PANEL_SCHEMA)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panenlake.functions.expressions import is_finite
-from panenlake.functions.text import canonical_text
+from panenlake.functions.text import canonical_sql, canonical_text
 from panenlake.operators import stats
+from panenlake.operators.cleaning import with_canonical_names
 from panenlake.plans import inputs
 from panenlake.sources import tables
 
@@ -34,9 +35,10 @@ def yield_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_slip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports whose yield exceeds 100 times their commodity's exact median yield."""
-    rows = inputs.canonical_silver(spark, data_dir, finite_yield=True)
-    return stats.ratio_to_median(rows, GROUP, "produktivitas", "report_id", 100.0)
+    """Reports whose yield is infinite or exceeds 100 times their commodity's exact median over finite reports."""
+    rows = with_canonical_names(inputs.silver_one_per_report(spark, data_dir), ["komoditas"])
+    typical = rows.filter(is_finite("luas_panen_ha") & is_finite("produksi_ton") & is_finite("produktivitas"))
+    return stats.ratio_to_median(rows, GROUP, "produktivitas", "report_id", 100.0, typical)
 
 
 def commodity_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +98,14 @@ SELECT * FROM z WHERE abs(z) > 3
 """
 
 UNIT_SLIP_ANOMALIES_SQL = f"""
-WITH r AS ({inputs.canonical_silver_sql(finite_yield=True)}),
-m AS (SELECT komoditas_kanonik, median(produktivitas) AS median_komoditas FROM r GROUP BY 1)
+WITH r AS (SELECT report_id, {canonical_sql('komoditas')} AS komoditas_kanonik, luas_panen_ha, produksi_ton, produktivitas
+           FROM ({inputs.SILVER_ONE_PER_REPORT_SQL})),
+m AS (SELECT komoditas_kanonik, median(produktivitas) AS median_komoditas FROM r
+      WHERE {' AND '.join(inputs.finite_sql(c) for c in ('luas_panen_ha', 'produksi_ton', 'produktivitas'))} GROUP BY 1)
 SELECT r.report_id, r.komoditas_kanonik, r.produktivitas, m.median_komoditas,
        r.produktivitas / NULLIF(m.median_komoditas, 0) AS rasio
-FROM r JOIN m USING (komoditas_kanonik) WHERE r.produktivitas > m.median_komoditas * 100
+FROM r LEFT JOIN m USING (komoditas_kanonik)
+WHERE NOT isnan(r.produktivitas) AND (isinf(r.produktivitas) OR r.produktivitas > m.median_komoditas * 100)
 """
 
 COMMODITY_YIELD_TREND_SQL = f"""

@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -66,9 +67,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite ``path`` with headed CSV, one part file per task."""
-    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
+#: Rows of one CSV file. Values may span lines, so a file is always read by one task.
+CSV_FILE_ROWS = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), file_rows: int = CSV_FILE_ROWS) -> None:
+    """Overwrite ``path`` with headed CSV, in files of at most ``file_rows`` rows (0: one file per task)."""
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", file_rows)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -76,7 +81,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
 def write_csv_single(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with exactly one headed CSV part file."""
-    write_csv(df.repartition(1), path)
+    write_csv(df.repartition(1), path, file_rows=0)
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partition_by: Sequence[str] = ()) -> None:
@@ -87,19 +92,20 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partiti
     writer.parquet(path)
 
 
-def write_parquet_single(df: DataFrame, path: str) -> None:
-    write_parquet(df.repartition(1), path)
-
-
 def ingest_bronze(spark: SparkSession, source: str, dest: str) -> int:
     """Land raw headed CSV in the Bronze layer with every value kept as text, and confirm the row count.
 
     Nothing is typed or cleaned on the way in, so Bronze holds the values as
-    they arrived; the count comes back from the written copy.
+    they arrived. Raises when ``source`` is missing, before any work, and when
+    Bronze doesn't hold as many rows as were read.
     """
     raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(source)
-    write_parquet(raw, dest)
-    return spark.read.parquet(dest).count()
+    read = Observation("landed")
+    write_parquet(raw.observe(read, F.count(F.lit(1)).alias("n")), dest)
+    landed = spark.read.schema(raw.schema).parquet(dest).count()
+    if landed != read.get["n"]:
+        raise RuntimeError(f"{read.get['n']} rows were read from {source}, but {dest} holds {landed}")
+    return landed
 
 
 def merge_csv_files(spark: SparkSession, source: str, dest: str) -> DataFrame:

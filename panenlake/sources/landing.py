@@ -68,6 +68,11 @@ def unquote(field) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
+def typed(text, kind: str) -> Column:
+    """Text as a value of type ``kind``; null if it isn't one."""
+    return text if kind == "string" else F.when(~text.rlike(_SUFFIXED), text.try_cast(kind))
+
+
 def layout(path) -> Column:
     return F.when(path.contains(LONG_MARKER), "long").when(path.contains(WIDE_MARKER), "wide").otherwise("other")
 
@@ -98,13 +103,12 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def parse_records(lines: DataFrame, columns: Sequence[str], types: Sequence[str]) -> DataFrame:
     """Typed records of well-formed data lines; text that does not parse as its type becomes null."""
     rows = data_lines(lines).filter(F.col("found_fields") == F.col("expected_fields"))
-    typed = []
+    values = []
     for i, (name, kind) in enumerate(zip(columns, types)):
         # get() is null past the end, so the parse stays safe whatever order
         # the optimizer evaluates this and the field-count filter in.
-        raw = unquote(F.get(F.col("_f"), i))
-        typed.append((raw if kind == "string" else F.when(~raw.rlike(_SUFFIXED), raw.try_cast(kind))).alias(name))
-    return rows.select("file_path", "line_number", *typed)
+        values.append(typed(unquote(F.get(F.col("_f"), i)), kind).alias(name))
+    return rows.select("file_path", "line_number", *values)
 
 
 def long_lines(lines: DataFrame) -> DataFrame:

@@ -22,12 +22,28 @@ def groups(spark):
 
 def test_exact_median_matches_numpy(groups):
     df, rows = groups
-    got = dict(stats.exact_median(df.repartition(5), "g", "v", partitions=16).collect())
+    got = dict(stats.exact_median(df.repartition(5), "g", "v").collect())
     for g in {r[0] for r in rows}:
         values = [v for k, v in rows if k == g]
         assert got[g] == pytest.approx(float(np.median(values)), rel=1e-12)
 
 
+@pytest.mark.parametrize("n", [2, 3, 9_999, 30_000, 100_001])
+def test_exact_median_of_large_groups_with_ties(spark, n):
+    values = np.round(np.random.default_rng(n).lognormal(1.0, 0.8, n), 3)
+    df = spark.createDataFrame([("a", float(v)) for v in values] + [("a", None)], "g string, v double").repartition(7)
+    assert stats.exact_median(df, "g", "v").first().median == pytest.approx(float(np.median(values)), rel=1e-12)
+
+
+def test_infinite_yields_are_flagged_even_without_a_median(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [(1, "Padi", 5.0), (2, "Padi", 5.0), (3, "Padi", inf), (4, "Padi", nan), (5, "Padi", 500.0), (6, "Sagu", inf), (7, "Sagu", nan)]
+    df = spark.createDataFrame(rows, "report_id bigint, komoditas_kanonik string, produktivitas double")
+    typical = df.filter("report_id < 3")
+    out = stats.ratio_to_median(df, "komoditas_kanonik", "produktivitas", "report_id", 100.0, typical).orderBy("report_id").collect()
+    assert [(r.report_id, r.median_komoditas, r.rasio) for r in out] == [(3, 5.0, inf), (6, None, None)]
+
+
 def test_ratio_to_median_flags_only_extremes(spark):
     rows = [(i, "Padi", 5.0) for i in range(50)] + [(99, "Padi", 501.0), (100, "Padi", 499.0)]
     df = spark.createDataFrame(rows, "report_id bigint, komoditas_kanonik string, produktivitas double")
