@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from panenlake.llm.blocks import expand, fold, folded, squeeze, stored, unfold
 from panenlake.llm.words import Words, byte_hashes, gather, grouped, split_words, text_bytes
 
-#: Text of one block. Larger blocks share more of their words.
-BLOCK_BYTES = 20 << 20
+#: Text of one block. Larger blocks share more of their words, and take more memory to split.
+BLOCK_BYTES = 8 << 20
 _ASKED = "part long, piece long, mark long, bucket int, sizes binary, words binary"
 _TOLD = "part long, piece long, mark long, bucket int, counts binary, ids binary"
 _HELD = "part long, piece long, rows binary"
