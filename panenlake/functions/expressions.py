@@ -99,11 +99,6 @@ def hash_bucket(key, multiplier: int, seed: int = 42, buckets: int = 100) -> Col
     return F.pmod(F.pmod(h * h, m), F.lit(buckets).cast("bigint")).cast("int")
 
 
-def string_key(col) -> Column:
-    """A 64-bit integer key for a non-integer column, for use with :func:`hash_bucket`."""
-    return F.xxhash64(as_column(col))
-
-
 # 1970-01-05, the first Monday after the Unix epoch, in microseconds.
 _FIRST_MONDAY_MICROS = 4 * 86_400_000_000
 _WEEK_MICROS = 7 * 86_400_000_000

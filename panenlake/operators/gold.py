@@ -23,6 +23,7 @@ from panenlake.functions.expressions import (
     is_finite,
     percentage_error,
     safe_ratio,
+    with_label,
 )
 
 GOLD_COLUMNS = (
@@ -319,3 +320,19 @@ def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     return agg.filter(F.col("jumlah_forecast") >= 2).select(
         "report_id", "jumlah_forecast", first.alias("estimate_awal"), last.alias("estimate_akhir"), change.alias("perubahan_persen")
     )
+
+
+def summary_report(gold: DataFrame) -> DataFrame:
+    """The province, commodity and accuracy summaries under one another, each row labelled with its summary."""
+    parts = [
+        ("Summary per Provinsi", province_summary(gold), {"nama": "provinsi", "jumlah": "jumlah_record", "jumlah_jenis": "jenis_komoditas"}),
+        ("Summary per Komoditas", commodity_summary(gold), {"nama": "komoditas", "jumlah": "jumlah_record", "jumlah_jenis": "jumlah_provinsi"}),
+        ("Akurasi Model", accuracy_distribution(gold), {"nama": "akurasi_prediksi", "jumlah": "jumlah_prediksi"}),
+    ]
+    values = ["nama", "jumlah", "jumlah_jenis", "avg_produksi_aktual", "avg_produksi_prediksi", "avg_error_persen", "total_luas_panen", "persentase"]
+    report = None
+    for place, (label, summary, names) in enumerate(parts):
+        own = summary.select(F.lit(place).alias("_place"), with_label(label), *[F.col(c).alias(n) for n, c in names.items()],
+                             *[c for c in values if c in summary.columns])
+        report = own if report is None else report.unionByName(own, allowMissingColumns=True)
+    return report.orderBy("_place", F.desc("avg_produksi_aktual"), "nama").select("kategori", *values)

@@ -50,10 +50,6 @@ def productivity_by_region(silver: DataFrame, by: str = "provinsi") -> DataFrame
     )
 
 
-def sort_descending(df: DataFrame, by: str, ties=()) -> DataFrame:
-    return df.orderBy(F.col(by).desc(), *ties)
-
-
 def _first_k(df: DataFrame, order: list, k: int, label: str, cols: list[str]) -> DataFrame:
     """The first k rows of ``df`` in ``order``, numbered 1..k as ``peringkat``.
 

@@ -72,10 +72,6 @@ def create_table_as(df: DataFrame, database: str, name: str) -> str:
     return qualified
 
 
-def query_table(spark: SparkSession, sql: str) -> DataFrame:
-    return spark.sql(sql)
-
-
 def table_counts(spark: SparkSession, qualified: dict[str, str]) -> DataFrame:
     """One row per table: its short name and the row count a scan returns."""
     parts = [

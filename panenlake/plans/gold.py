@@ -9,7 +9,7 @@ from panenlake.functions.text import canonical_sql, canonical_text
 from panenlake.operators import gold as ops
 from panenlake.plans import catalog, inputs
 from panenlake.session import workspace
-from panenlake.sources import tables
+from panenlake.sources import files, tables
 
 SUMMARY_PROVINCE = "summary_provinsi"
 SUMMARY_COMMODITY = "summary_komoditas"
@@ -36,6 +36,13 @@ def commodity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy(F.col("avg_produksi_aktual").desc())
 
 
+def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled summary report over Gold, which is scored once for its three parts."""
+    dest = workspace(spark, "gold/summary_report_rows")
+    files.write_parquet(inputs.gold(spark, data_dir), dest)
+    return ops.summary_report(spark.read.parquet(dest))
+
+
 def accuracy_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, ops.accuracy_distribution(inputs.gold(spark, data_dir)), ACCURACY_TABLE)
 
@@ -144,6 +151,16 @@ SELECT akurasi_prediksi, count(*) AS jumlah_prediksi,
 FROM {_GOLD} GROUP BY akurasi_prediksi
 """
 
+SUMMARY_REPORT_SQL = f"""
+SELECT 'Summary per Provinsi' AS kategori, provinsi AS nama, jumlah_record AS jumlah, jenis_komoditas AS jumlah_jenis,
+       avg_produksi_aktual, avg_produksi_prediksi, avg_error_persen, total_luas_panen, NULL AS persentase FROM ({PROVINCE_SUMMARY_SQL})
+UNION ALL
+SELECT 'Summary per Komoditas', komoditas, jumlah_record, jumlah_provinsi,
+       avg_produksi_aktual, avg_produksi_prediksi, avg_error_persen, total_luas_panen, NULL FROM ({COMMODITY_SUMMARY_SQL})
+UNION ALL
+SELECT 'Akurasi Model', akurasi_prediksi, jumlah_prediksi, NULL, NULL, NULL, NULL, NULL, persentase FROM ({ACCURACY_DISTRIBUTION_SQL})
+"""
+
 _METRICS_SQL = (
     "count(*) AS n, sqrt(avg((prediction - produksi_ton) ^ 2)) AS rmse, avg(abs(prediction - produksi_ton)) AS mae"
 )

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from panenlake.functions.text import canonical_sql
 from panenlake.plans import inputs, regional
 from panenlake.session import lasting_workspace
-from panenlake.sources.tables import HARVEST_REPORTS
+from panenlake.sources.tables import HARVEST_FORECASTS, HARVEST_REPORTS, reports
+from panenlake.streaming import forecasts
 from panenlake.streaming import reports as streams
 
-REPORT_FILES = f"{HARVEST_REPORTS}.parquet"
+REPORT_FILES, FORECAST_FILES = f"{HARVEST_REPORTS}.parquet", f"{HARVEST_FORECASTS}.parquet"
 
 
-def _paths(spark: SparkSession, name: str, source: str) -> streams.StreamPaths:
-    root = streams.progress_folder(spark, lasting_workspace(spark, f"stream/{name}", source), source, REPORT_FILES)
+def _paths(spark: SparkSession, name: str, source: str, pattern: str = REPORT_FILES) -> streams.StreamPaths:
+    root = streams.progress_folder(spark, lasting_workspace(spark, f"stream/{name}", source), source, pattern)
     return streams.StreamPaths(f"{root}/output", f"{root}/progress")
 
 
@@ -48,6 +49,12 @@ def upsert_plot_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.upsert_plots(spark, data_dir, paths.output, paths.checkpoint, REPORT_FILES)
 
 
+def forecast_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each forecast far from what its plot usually produces."""
+    paths = _paths(spark, "forecast_alerts", data_dir, FORECAST_FILES)
+    return forecasts.forecast_alerts(spark, data_dir, reports(spark, data_dir), paths, FORECAST_FILES)
+
+
 # Reference SQL (DuckDB, tables as views under their own names).
 
 STREAM_REPORTS_TO_SILVER_SQL = inputs.SILVER_ONE_PER_REPORT_SQL
@@ -66,3 +73,13 @@ SELECT {canonical_sql('provinsi')} AS provinsi_kanonik,
        count(*) AS n, sum(produksi_ton) AS total_produksi
 FROM ({inputs.SILVER_ONE_PER_REPORT_SQL}) WHERE {inputs.finite_sql('produksi_ton')} GROUP BY ALL
 """
+
+FORECAST_ANOMALY_ALERTS_SQL = f"""
+WITH o AS (SELECT * FROM harvest_reports WHERE tahun IS NOT NULL QUALIFY row_number() OVER (PARTITION BY report_id) = 1),
+u AS (SELECT f.forecast_id, f.report_id, r.plot_id, r.tahun, f.metode, f.estimate_ton, median(p.produksi_ton) AS produksi_biasa
+      FROM harvest_forecasts f JOIN o r USING (report_id)
+      JOIN o p ON p.plot_id = r.plot_id AND p.tahun < r.tahun AND p.reported_at < f.issued_at AND {inputs.finite_sql('p.produksi_ton')} AND p.produksi_ton > 0
+      WHERE f.estimate_ton IS NOT NULL AND NOT isnan(f.estimate_ton) GROUP BY ALL)
+SELECT *, CASE WHEN estimate_ton < produksi_biasa / 2 THEN 'rendah' ELSE 'tinggi' END AS arah, estimate_ton / produksi_biasa AS rasio
+FROM u WHERE estimate_ton < produksi_biasa / 2 OR estimate_ton > produksi_biasa * 2
+"""

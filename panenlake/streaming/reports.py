@@ -115,7 +115,8 @@ def store_new(stream: DataFrame, paths: StreamPaths, choose: Callable[[DataFrame
             stored = spark.read.schema(schema).parquet(paths.output)
             seen = stored.filter(F.col(MONTH).isin(months) & (F.col("batch_id") != batch_id))
             rows = rows.join(seen.select("report_id"), "report_id", "left_anti")
-        rows.write.mode("overwrite").partitionBy(MONTH).parquet(f"{paths.output}/batch_id={batch_id}")
+        # One month's rows come together first, or each task would write a file for every month.
+        rows.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(f"{paths.output}/batch_id={batch_id}")
 
     query = stream.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(store).trigger(availableNow=True).start()
     run_until_caught_up(query)
