@@ -16,7 +16,7 @@ PATTERNS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "other": r"(?<![A-Za-z0-9_])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
+    "other": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+",
 }
 KINDS = ("email", "ip", "card", "phone")
 #: What a text must hold for a pattern to be worth a search.
