@@ -76,6 +76,7 @@ def _with_counts(docs: DataFrame) -> DataFrame:
         "n_exclamations": _count_of("!"),
         "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_lines": F.size("lines"),
+        "n_other_script": F.when(F.col("text").rlike(r"[^\x00-\x{2FF}]"), _count_of(r"\p{L}\p{M}&&\P{IsLatin}")).otherwise(0),
     }
     # Behind this generator, a later filter on the verdict can't make Spark count anew for each condition.
     once = F.explode(F.array(F.struct(*(value.alias(name) for name, value in counts.items()))))
@@ -83,13 +84,15 @@ def _with_counts(docs: DataFrame) -> DataFrame:
 
 
 def _measures() -> dict[str, Column]:
+    """What rules compare, by name. The lengths and stop words known here are those of Latin scripts: other texts have none, which breaks no rule."""
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
+    latin = F.when(2 * F.col("n_other_script") <= F.col("word_chars"), 1.0)
     return {
-        "mean_word_chars": F.col("word_chars") / words,
+        "mean_word_chars": latin * F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
         "exclamations_per_word": F.col("n_exclamations") / words,
         "dup_line_share": F.col("n_dup_lines") / lines,
-        "stop_word_share": F.col("n_stop_words") / words,
+        "stop_word_share": latin * F.col("n_stop_words") / words,
     }
 
 
@@ -111,7 +114,9 @@ def quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
 
     ``base_failed`` marks texts of fewer than 10 words, or with over 20 % of
     their words in five-word windows that the text repeats. ``kept`` is true
-    where neither that nor a rule of the table fails. A null text has no words
+    where neither that nor a rule of the table fails. Word lengths and stop
+    words are judged only where at most half of a text's word characters belong
+    to other scripts than Latin. A null text has no words
     and is not kept. Each input row gives one row; null or repeated ids stay.
     Other columns are ignored, whatever their names.
     """
