@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panenlake.llm.blocks import stored
 
-#: Writers of a key that are all compared with a message that quotes it; of more, the latest earlier one is.
+#: Writers of a single key that are all compared with a message that quotes it; of more, the latest earlier one is.
 FEW = 8
 _SPANS = 64
 _MARKS = r"^[ \t]*((?:>[ \t]?)*)"
@@ -44,9 +44,10 @@ def link_quotations(messages: DataFrame, text: str = "text", message_id: str = "
     most of what the reply quotes deeper, then the latest. Deeper quotes stand in
     for quotes of one mark that nobody wrote, as when a message is missing.
 
-    Passages such as greetings have many writers. Where each passage that a reply
-    quotes, and each two in a row, has more than ``FEW``, it is compared with the
-    latest earlier writer of each, and the latest message that it quotes in whole.
+    Passages such as greetings have many writers, but few of them wrote all that
+    a reply quotes. The latest earlier message that did is always compared,
+    however many wrote each passage. So are all writers of any passage, or two
+    in a row, with up to ``FEW``, and the latest earlier one of any other.
 
     Returns one row for each message: conversation_id (its first message),
     depth (replies between them), message_id, parent_id, text without quotes,
@@ -80,8 +81,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
         digest = F.xxhash64("level", F.col("depth") - marks).cast("decimal(20,0)")
         return rows.select("message_id", F.lit(marks).alias("depth"), F.sum(digest).over(down).cast("string").alias("key"))
 
-    writers = single.where("depth = 0").unionByName(whole(levels, 0)).select("key", "message_id")
-    quotes = single.where("depth > 0").unionByName(whole(levels.where("depth > 0"), 1)).select("key", "message_id", "depth")
+    together, wrote_all = _together(said)
+    writers = single.where("depth = 0").unionByName(whole(levels, 0)).select("key", "message_id").unionByName(wrote_all)
+    quotes = single.where("depth > 0").unionByName(whole(levels.where("depth > 0"), 1)).select("key", "message_id", "depth").unionByName(together)
     candidates = _earlier_writers(writers, quotes, parsed).select("message_id", "depth", "writer").distinct()
 
     held = said.groupBy("message_id").agg(F.collect_set(F.struct("depth", "passage")).alias("held"))
@@ -93,6 +95,26 @@ def _parents(parsed: DataFrame) -> DataFrame:
     return both.where(direct > 0).groupBy("message_id").agg(best.alias("parent_id"))
 
 
+def _together(said: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A key for all that a message quotes at one depth (key, message_id, depth), and who wrote all of it (key, message_id).
+
+    Each distinct set of passages is looked up once, whatever the number of
+    replies that quote it, among the writers of its rarest passage.
+    """
+    sets = said.where("depth > 0").groupBy("message_id", "depth").agg(F.sort_array(F.collect_set("passage")).alias("quoted")).where(F.size("quoted") > 1)
+    sets = stored(sets.withColumn("key", F.md5(F.array_join("quoted", " "))), "quoted-sets")
+    wrote = said.where("depth = 0").select("passage", "message_id").distinct()
+    counts = wrote.groupBy("passage").agg(F.count("*").alias("n"))
+    members = sets.select("key", "quoted").dropDuplicates(["key"]).select("key", F.size("quoted").alias("size"), F.explode("quoted").alias("passage"))
+    # A passage that nobody wrote leaves its set without writers.
+    known = stored(members.join(counts, "passage"), "set-members")
+    rarest = known.groupBy("key", "size").agg(F.min(F.struct("n", "passage"))["passage"].alias("passage"), F.count("*").alias("found")).where("found = size")
+    likely = rarest.join(wrote, "passage").select("key", "size", "message_id")
+    held = likely.join(known.select("key", "passage"), "key").join(wrote, ["passage", "message_id"])
+    wrote_all = held.groupBy("key", "size", "message_id").agg(F.count("*").alias("held")).where("held = size").select("key", "message_id")
+    return sets.select("key", "message_id", "depth"), wrote_all
+
+
 def _earlier_writers(writers: DataFrame, quotes: DataFrame, messages: DataFrame) -> DataFrame:
     """Earlier writers of each quoted key: all if they are few, else the latest.
 
