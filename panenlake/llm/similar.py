@@ -133,7 +133,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SH
 
     known = answered(each_block(blocks, ask, REQUEST), _documents_with, short=True)
     sets = stored(with_answers(blocks, known, order, _SETS), "shingle-sets")
-    classes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    # Stored first, so that the joins below read plain tables, and Spark can split a large class of equal sets among tasks.
+    classes = stored(sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id")), "set-classes")
     # Documents that share nothing have no digest; kept out of the join, they don't pile up in one task.
     alone = sets.where("digest is null").select("doc_id", "size", F.lit(None).cast("long").alias("class_id"))
     same = sets.join(classes, "digest").select("doc_id", "size", "class_id")
