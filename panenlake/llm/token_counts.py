@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panenlake.llm.word_ids import encoded
+from panenlake.llm.blocks import folded
+from panenlake.llm.word_ids import BLOCK_BYTES, count_ids
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -20,10 +21,14 @@ def count_tokens(docs: DataFrame, path: str, version: str, spaces: bool = True,
     """
     own = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs["source"], docs["lang"], docs[text].alias("text"))
 
-    def use(part: int, rows: pa.Table, counts, ids) -> pa.Table:
-        return pa.table({"doc_id": rows["doc_id"], "source": rows["source"], "lang": rows["lang"], "tokenizer": [version] * rows.num_rows, "tokens": pa.array(counts)})
+    def count(batches):
+        for _, held in folded(batches, "text", BLOCK_BYTES):
+            rows = pa.Table.from_batches(held).combine_chunks()
+            tokens = pa.array(count_ids(rows["text"].combine_chunks(), path, spaces), pa.int64())
+            yield from rows.drop_columns("text").append_column("tokens", tokens).to_batches()
 
-    return encoded(own, path, spaces, use, "doc_id long, source string, lang string, tokenizer string, tokens long")
+    counted = own.mapInArrow(count, "doc_id long, source string, lang string, tokens long")
+    return counted.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), "tokens")
 
 
 def signed(changes: DataFrame) -> DataFrame:
