@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from corpus_pipeline import keep_good, keep_one_of_similar
+from corpus_pipeline import drop_leaks, keep_good, keep_one_of_similar
 from panenlake.llm import simple8b
 from panenlake.llm.bpe import encode_and_decode
 from panenlake.llm.components import components
@@ -21,7 +21,7 @@ from panenlake.llm.private_data import find_private_data, mask_private_data
 from panenlake.llm.quality import quality_rules
 from panenlake.llm.similar import similar_documents
 from panenlake.llm.threads import link_quotations
-from panenlake.llm.token_counts import commit_batch, token_totals
+from panenlake.llm.token_counts import commit_batch, count_tokens, token_totals
 from panenlake.llm.toxicity import score_toxicity, train
 
 DOCS = "doc_id long, text string, block string, rows long, row string, size int"
@@ -183,6 +183,21 @@ def test_quality_counts_and_verdict(spark):
     assert len(texts) - 3 in kept and not kept & {0, 1, 13, len(texts) - 2, len(texts) - 1}
 
 
+def test_texts_in_other_scripts_are_not_judged_by_latin_stop_words(spark):
+    draw, kept = random.Random(5), {}
+    letters = {"Latin": "abcdefghij", "Cyrillic": "абвгдежзик", "Greek": "αβγδεζηθικ", "Arabic": "ابتثجحخدذر", "Devanagari": "कखगघचछिीुे", "Hangul": "가나다라마바사아자차"}
+    for script, own in letters.items():
+        text = " ".join("".join(draw.choice(own) for _ in range(6)) for _ in range(80))
+        kept[script] = quality_rules(docs_of(spark, [text])).first().kept
+    assert kept == {script: script != "Latin" for script in letters}
+
+
+def test_long_runs_of_hyphens_take_linear_time(spark):
+    # Made-up texts. With a search from every hyphen, this would take hours.
+    found = find_private_data(docs_of(spark, ["-" * 1_000_000, "a-" * 500_000, "mail: ab12cd34ef"])).collect()
+    assert [r.found for r in found] == [[], [], []]
+
+
 def test_private_data_by_form_and_by_pattern(spark):
     # All data below are made up.
     seeds = [f"please write to contact: user{i}@mail.example today" for i in range(8)]
@@ -238,6 +253,27 @@ def test_replies_stay_in_their_conversation_when_passages_repeat(spark):
     assert parents == expected
 
 
+@pytest.mark.parametrize("n", [13, 1000])
+def test_the_only_writer_of_all_quoted_passages_is_found_among_many_of_each(spark, n):
+    # Made-up messages: one wrote both passages, with another between them, and many wrote one each.
+    texts = ["Red.\n\nMiddle.\n\nBlue."] + ["Red.", "Blue."] * n + ["> Red.\n\nYes.\n\n> Blue.\n\nNo."]
+    messages = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string")
+    parents = {r.message_id: r.parent_id for r in link_quotations(messages).collect()}
+    assert parents == {i: None for i in range(2 * n + 1)} | {2 * n + 1: 0}
+
+
+def test_token_counts_equal_the_tokenizers_own(spark):
+    from tokenizers import Tokenizer
+
+    for name, spaces in (("byte_bpe_50k", True), ("word_bpe_49k", False)):
+        path, texts = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), odd_texts() + [" ".join(f"n{i}" for i in range(40_000))]
+        own = Tokenizer.from_file(path)
+        docs = spark.createDataFrame([(i, t, "web", None) for i, t in enumerate(texts)], "doc_id long, text string, source string, lang string")
+        found = {r.doc_id: r.tokens for r in count_tokens(docs, path, "v1", spaces).collect()}
+        assert found == {i: len(own.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+        assert count_tokens(docs.limit(0), path, "v1", spaces).count() == 0
+
+
 def test_token_totals_count_each_batch_once(spark, tmp_path):
     def changes(*rows):
         return spark.createDataFrame(rows, "change string, source string, lang string, tokenizer string, tokens long, old_tokens long")
@@ -257,6 +293,15 @@ def test_empty_tables_and_repeated_ids(spark):
         assert operator(docs_of(spark, ["one two", "one two", "three", None], [1, 1, 1, None])).count() == 4
 
 
+def test_leaks_go_by_row_where_ids_are_null_or_repeat(spark, tmp_path):
+    item = words(40, 7)
+    spark.createDataFrame([(5, " ".join(item))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    leaked, clean = " ".join(words(30, 8) + item), " ".join(words(60, 9))
+    rows = [(None, leaked), (None, clean), (1, leaked), (1, clean)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted((r.doc_id or 0, r.text) for r in drop_leaks(spark, docs, str(tmp_path)).collect()) == [(0, clean), (1, clean)]
+
+
 def test_corpus_stages_with_null_and_repeated_ids(spark):
     good = [f"the {' '.join(words(30, 70 + i))} and of to be with that have" for i in range(4)]
     rows = [(None, good[0]), (None, good[1]), (3, good[2]), (3, good[2]), (2, good[2] + " it"), (5, good[3]), (5, "bad"), (None, "bad")]
