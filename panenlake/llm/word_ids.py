@@ -25,8 +25,6 @@ from panenlake.llm.words import Words, byte_hashes, gather, grouped, split_words
 
 #: Text of one block. Larger blocks share more of their words, and take more memory to split.
 BLOCK_BYTES = 8 << 20
-#: Words that the tokenizer gets in one call where only their number of ids is kept.
-_AT_ONCE = 1 << 14
 _ASKED = "part long, piece long, mark long, bucket int, sizes binary, words binary"
 _TOLD = "part long, piece long, mark long, bucket int, counts binary, ids binary"
 _HELD = "part long, piece long, rows binary"
@@ -73,17 +71,6 @@ def _encode(path: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([len(i) for i in ids], dtype=np.int64), np.array([x for i in ids for x in i], dtype=np.uint32)
 
 
-def count_ids(texts: pa.Array, path: str, spaces: bool) -> np.ndarray:
-    """How many ids each text has, where nobody needs the ids: each distinct word of ``texts`` is encoded once, and nothing is sent anywhere."""
-    words = pieces(texts, spaces)
-    _, first, place = grouped(words.hashes)
-    sizes = [np.zeros(0, np.int64)]
-    for at in range(0, len(first), _AT_ONCE):
-        sizes.append(_encode(path, [bytes(words.data[words.starts[i] : words.ends[i]]) for i in first[at : at + _AT_ONCE]])[0])
-    total = np.concatenate([[0], np.cumsum(np.concatenate(sizes)[place])])
-    return np.diff(total[words.first])
-
-
 def _cut(data: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     raw, ends = data.tobytes(), np.cumsum(sizes)
     return [raw[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
