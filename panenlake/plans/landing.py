@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panenlake.operators import cleaning
+from panenlake.plans.silver import refine_panel_job
 from panenlake.session import workspace
 from panenlake.sources import files, landing, tables
 
@@ -56,6 +57,17 @@ def landing_to_silver_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, silver, "silver/harvest_landed")
 
 
+def landing_to_silver_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw landed lines of district files to the Silver wide table, each row with the place it came from.
+
+    Keeps a Bronze copy of the landed lines unchanged and sets malformed records aside.
+    """
+    raw = _written(spark, landing.wide_lines(tables.landing_lines(spark, data_dir)), "bronze/landing_wide_raw")
+    _written(spark, landing.quarantine(raw), "bronze/quarantine_wide")
+    result = refine_panel_job(landing.land_wide(raw), workspace(spark, "silver/district_panel_landed"), keep=("file_path", "line_number"))
+    return spark.read.parquet(result.path)
+
+
 def merge_csv_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed dataset merged into one headed CSV text; written as one file per dataset."""
     merged = landing.merged_lines(tables.landing_lines(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panenlake.operators import ml, yield_model
-from panenlake.operators.cleaning import silver_one_per_report, with_canonical_names
+from panenlake.operators.cleaning import one_per_report, silver_one_per_report, with_canonical_names
+from panenlake.operators.estimates import share_within, with_estimates
 from panenlake.operators.gold import model_metrics
 from panenlake.operators.yield_model import COMMODITY, SLIP
 from panenlake.session import workspace
@@ -55,6 +56,30 @@ def production_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/predictions")
 
 
+def estimate_missing_job(spark: SparkSession, reports: DataFrame, root: str) -> dict:
+    """Write estimates below ``root`` for reports without production, and for test reports to show how good they are.
+
+    Returns how many test reports have an estimate and the percentage in its range; both are written beside the estimates.
+    """
+    train, test = model_input(spark, reports, f"{root}/rows")
+    columns = ["report_id", COMMODITY, "luas_panen_ha", "uji", "produksi_ton"]
+    missing = one_per_report(reports.where("produksi_ton is null or isnan(produksi_ton)").select("report_id", "komoditas", "luas_panen_ha", "produksi_ton"))
+    missing = with_canonical_names(missing, ["komoditas"]).withColumn("uji", F.lit(False)).select(columns)
+    rows = missing.unionByName(test.where(f"not {SLIP}").withColumn("uji", F.lit(True)).select(columns))
+    estimated = with_estimates(rows, train.where(f"not {SLIP}")).select(*columns, "estimasi_ton", "batas_bawah", "batas_atas")
+    files.write_parquet(estimated, f"{root}/estimates")
+    found = share_within(spark.read.schema(estimated.schema).parquet(f"{root}/estimates").where("uji")).first().asDict()
+    spark.createDataFrame([(json.dumps(found),)], "value string").write.mode("overwrite").text(f"{root}/metrics")
+    return found
+
+
+def estimate_missing_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated production, with an 80 % range, of every report that arrived without it, and of test reports."""
+    root = workspace(spark, "gold/missing_production")
+    estimate_missing_job(spark, tables.reports(spark, data_dir), root)
+    return spark.read.parquet(f"{root}/estimates")
+
+
 def production_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much worse production is predicted once one factor is mixed up; a random number shows what chance does."""
     train, test = model_input(spark, tables.reports(spark, data_dir), workspace(spark, "gold/production_drivers_rows"))

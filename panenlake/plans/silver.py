@@ -6,6 +6,7 @@ counts come from the same single pass that writes the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,11 +80,15 @@ def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def refine_wide_job(spark: SparkSession, source: str, dest: str, year: int = 2023) -> RefineResult:
     """Bronze district panel to the Silver wide table (Parquet) at ``dest``, replacing any earlier one."""
-    bronze = tables.read_declared(spark, source, tables.PANEL_SCHEMA)
+    return refine_panel_job(tables.read_declared(spark, source, tables.PANEL_SCHEMA), dest, year)
+
+
+def refine_panel_job(bronze: DataFrame, dest: str, year: int = 2023, keep: Sequence[str] = ()) -> RefineResult:
+    """District rows to the Silver wide table at ``dest``, with the columns ``keep`` in front."""
 
     def refine(df, complete, positive):
-        kept = cleaning.drop_incomplete(df.select(*tables.PANEL_COLUMNS)).observe(complete, F.count(F.lit(1)).alias("n"))
-        return refine_wide_rows(kept, year).observe(positive, F.count(F.lit(1)).alias("n"))
+        kept = cleaning.drop_incomplete_subset(df, tables.PANEL_COLUMNS).observe(complete, F.count(F.lit(1)).alias("n"))
+        return refine_wide_rows(kept, year, keep).observe(positive, F.count(F.lit(1)).alias("n"))
 
     start, complete, positive, out = _observed_refine(bronze, refine, "refine_wide")
     files.write_parquet(out, dest)
