@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from panenlake.llm.words import Words, in_chunks, run_hashes, split_words
 
 PERCENT = 80
-#: Items of fewer words are too short to tell from chance.
-LEAST_WORDS = 9
+#: Items of fewer words are everyday phrases, which say nothing of a leak.
+LEAST_WORDS = 5
+#: Items of fewer words must be there word for word; with an edit, they can't be told from chance.
+LEAST_EDITED = 9
 ITEMS_AT_ONCE = 5_000
 _FILTER_BITS = 20
 RESULT = "doc_id long, item_id long, first_word long, edits int"
@@ -41,7 +43,7 @@ class Index:
         words = split_words(pa.array([text for _, text in items], pa.string()), lower=True)
         self.ids = [item for item, _ in items]
         self.words = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-        self.slack = [len(own) * (100 - percent) // 100 for own in self.words]
+        self.slack = [len(own) * (100 - percent) // 100 if len(own) >= LEAST_EDITED else 0 for own in self.words]
         runs: dict[int, list[tuple[int, int]]] = {}
         for i, (own, slack) in enumerate(zip(self.words, self.slack)):
             if len(own) >= LEAST_WORDS:
@@ -93,8 +95,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, te
     most ``100 - percent`` % of the item's words away from it, in inserted,
     dropped or changed words, A-Z in lower case. ``first_word`` is about where it
     starts. Every such pair is found. Documents are searched for 5,000 items at a
-    time, so no more items than that are ever sent to a task. Items of up to
-    eight words are too short to tell from chance and match nothing, like null
+    time, so no more items than that are ever sent to a task. Items of five to
+    eight words match word for word only. Shorter ones match nothing, like null
     or empty texts. Repeated rows give repeated pairs. Other columns are ignored.
     """
     if not 0 < percent <= 100:

@@ -148,6 +148,16 @@ def test_no_leak_is_missed_at_the_accepted_edit_rate(spark):
     assert found == {(d, i): n for (d, i), n in edits.items() if n <= len(items[i]) // 5}
 
 
+def test_short_items_match_word_for_word(spark):
+    # Made-up items of four to eight words, each once whole and once with a changed word.
+    items = {n: words(n, 900 + n) for n in range(4, 9)}
+    texts = [" ".join(words(20, n) + own + words(20, 50 + n)) for n, own in items.items()]
+    texts += [" ".join(words(20, n) + own[:2] + ["changed"] + own[3:] + words(20, 50 + n)) for n, own in items.items()]
+    bench = spark.createDataFrame([(n, " ".join(own)) for n, own in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in find_leaks(docs_of(spark, texts), bench).collect()}
+    assert found == {(n - 4, n, 0) for n in range(5, 9)}
+
+
 def test_leaks_cut_off_by_the_edge_of_a_document(spark):
     item, noise = words(40, 7), words(30, 8)
     texts = [" ".join(noise), " ".join(item[3:] + noise), "", " ".join(noise + item[:-3]), " ".join(item[8:]), " ".join(item[9:])]
