@@ -14,45 +14,52 @@ from pyspark.sql import DataFrame, SparkSession
 from panenlake.functions.text import canonical_sql
 from panenlake.plans import inputs, regional
 from panenlake.session import lasting_workspace
-from panenlake.sources.tables import HARVEST_FORECASTS, HARVEST_REPORTS, reports
+from panenlake.sources.tables import HARVEST_FORECASTS, HARVEST_REPORTS, reports, table_path
 from panenlake.streaming import forecasts
 from panenlake.streaming import reports as streams
 
-REPORT_FILES, FORECAST_FILES = f"{HARVEST_REPORTS}.parquet", f"{HARVEST_FORECASTS}.parquet"
 
+def _files(data_dir: str, table: str) -> str:
+    """A path pattern for a table's files, whether it is one file or a folder of them.
 
-def _paths(spark: SparkSession, name: str, source: str, pattern: str = REPORT_FILES) -> streams.StreamPaths:
-    root = streams.progress_folder(spark, lasting_workspace(spark, f"stream/{name}", source), source, pattern)
+    A stream takes a single file only by a pattern; the bracket fits the last letter of the table's own name.
+    """
+    path = table_path(data_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _paths(spark: SparkSession, name: str, data_dir: str, table: str = HARVEST_REPORTS) -> streams.StreamPaths:
+    root = streams.progress_folder(spark, lasting_workspace(spark, f"stream/{name}", data_dir), _files(data_dir, table))
     return streams.StreamPaths(f"{root}/output", f"{root}/progress")
 
 
 def stream_reports_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.reports_to_silver(spark, data_dir, _paths(spark, "silver_harvest", data_dir), REPORT_FILES)
+    return streams.reports_to_silver(spark, _files(data_dir, HARVEST_REPORTS), _paths(spark, "silver_harvest", data_dir))
 
 
 def stream_late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.late_report_alerts(spark, data_dir, _paths(spark, "late_alerts", data_dir), REPORT_FILES)
+    return streams.late_report_alerts(spark, _files(data_dir, HARVEST_REPORTS), _paths(spark, "late_alerts", data_dir))
 
 
 def weekly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.weekly_counts(
-        spark, data_dir, _paths(spark, "weekly_rows", data_dir), _paths(spark, "weekly_reports", data_dir), REPORT_FILES
+        spark, _files(data_dir, HARVEST_REPORTS), _paths(spark, "weekly_rows", data_dir), _paths(spark, "weekly_reports", data_dir)
     )
 
 
 def stream_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.monthly_production(spark, data_dir, _paths(spark, "monthly_production", data_dir), REPORT_FILES)
+    return streams.monthly_production(spark, _files(data_dir, HARVEST_REPORTS), _paths(spark, "monthly_production", data_dir))
 
 
 def upsert_plot_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "plot_harvest", data_dir)
-    return streams.upsert_plots(spark, data_dir, paths.output, paths.checkpoint, REPORT_FILES)
+    return streams.upsert_plots(spark, _files(data_dir, HARVEST_REPORTS), paths.output, paths.checkpoint)
 
 
 def forecast_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each forecast far from what its plot usually produces."""
-    paths = _paths(spark, "forecast_alerts", data_dir, FORECAST_FILES)
-    return forecasts.forecast_alerts(spark, data_dir, reports(spark, data_dir), paths, FORECAST_FILES)
+    paths = _paths(spark, "forecast_alerts", data_dir, HARVEST_FORECASTS)
+    return forecasts.forecast_alerts(spark, _files(data_dir, HARVEST_FORECASTS), reports(spark, data_dir), paths)
 
 
 # Reference SQL (DuckDB, tables as views under their own names).

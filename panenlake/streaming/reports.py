@@ -72,7 +72,7 @@ class StreamPaths:
     checkpoint: str
 
 
-def progress_folder(spark: SparkSession, root: str, source_dir: str, pattern: str) -> str:
+def progress_folder(spark: SparkSession, root: str, source_dir: str, pattern: str | None = None) -> str:
     """The numbered folder below ``root`` whose ``progress`` fits the files in ``source_dir``, or a new one.
 
     Spark reads each path once, so it would skip a file that was replaced in
@@ -91,7 +91,8 @@ def progress_folder(spark: SparkSession, root: str, source_dir: str, pattern: st
         F.regexp_extract("_metadata.file_path", "/([0-9]+)/progress/sources/", 1).cast("int").alias("number"),
         F.get_json_object("value", "$.path").alias("read"), F.get_json_object("value", "$.timestamp").cast("long").alias("read_as_of")
     ).withColumn("file", path("read"))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(source_dir).select(
+    reader = spark.read.format("binaryFile")
+    files = (reader.option("pathGlobFilter", pattern) if pattern else reader).load(source_dir).select(
         path("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time").alias("changed"))
     replaced = F.coalesce(F.bool_or(F.col("changed") != F.col("read_as_of")), F.lit(False)).alias("replaced")
     found = read.join(files, "file", "left").groupBy("number").agg(replaced).collect()
