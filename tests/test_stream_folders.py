@@ -23,6 +23,7 @@ def folders(spark, tmp_path_factory):
     ("forecast_anomaly_alerts", "forecast_id", [100]),
     ("stream_late_report_alerts", "report_id", [3]),
     ("stream_monthly_production", "total_produksi", [10.0, 20.0, 30.0]),
+    ("stream_reports_to_silver", "report_id", [1, 2, 3]),
 ])
 def test_a_table_stored_as_a_folder_is_read_whole(spark, folders, query, column, expected):
     assert sorted(row[column] for row in getattr(streams, query)(spark, folders).collect()) == expected
