@@ -52,8 +52,9 @@ def stream_monthly_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_plot_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plot table after all files that have arrived, merged in one batch however many they are."""
     paths = _paths(spark, "plot_harvest", data_dir)
-    return streams.upsert_plots(spark, _files(data_dir, HARVEST_REPORTS), paths.output, paths.checkpoint)
+    return streams.upsert_plots(spark, _files(data_dir, HARVEST_REPORTS), paths.output, paths.checkpoint, files_per_trigger=None)
 
 
 def forecast_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

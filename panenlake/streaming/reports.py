@@ -214,7 +214,7 @@ def compact_plot_table(spark: SparkSession, table_dir: str) -> None:
 
 
 def upsert_plots(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, pattern: str | None = None,
-                 files_per_trigger: int = 1, compact: bool = True) -> DataFrame:
+                 files_per_trigger: int | None = 1, compact: bool = True) -> DataFrame:
     """Merge arriving reports into the plot table keyed by (plot, year); a newer report replaces an older one."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
