@@ -25,6 +25,7 @@ def folders(spark, tmp_path_factory):
     ("stream_monthly_production", "total_produksi", [10.0, 20.0, 30.0]),
     ("stream_reports_to_silver", "report_id", [1, 2, 3]),
     ("upsert_plot_harvest", "tahun", [2018, 2019, 2020]),
+    ("weekly_report_counts", "jumlah_baris", [1, 1, 1]),
 ])
 def test_a_table_stored_as_a_folder_is_read_whole(spark, folders, query, column, expected):
     assert sorted(row[column] for row in getattr(streams, query)(spark, folders).collect()) == expected
