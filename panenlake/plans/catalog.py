@@ -50,15 +50,17 @@ def create_database(spark: SparkSession, name: str, location: str | None = None,
 
 
 def register_external_csv(spark: SparkSession, database: str, name: str, path: str, schema: T.StructType,
-                          comment: str | None = None) -> None:
+                          comment: str | None = None, multi_line: bool = True) -> None:
     """Declare a typed external table over a headed CSV folder, replacing an earlier declaration.
 
     Dropping an external table removes only its catalog entry; the files stay.
+    Without ``multi_line`` every line is a row, and Spark can read one file in many tasks.
     """
     qualified = f"{_ident(database)}.{_ident(name)}"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     cols = ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    options = ", ".join(f"{_sql_string(k)} {_sql_string(v)}" for k, v in files.READ_OPTIONS.items() if k != "mode")
+    given = files.READ_OPTIONS | {"multiLine": str(multi_line).lower()}
+    options = ", ".join(f"{_sql_string(k)} {_sql_string(v)}" for k, v in given.items() if k != "mode")
     stmt = f"CREATE TABLE {qualified} ({cols}) USING csv OPTIONS ({options}) LOCATION {_sql_string(path)}"
     if comment:
         stmt += f" COMMENT {_sql_string(comment)}"
@@ -88,11 +90,18 @@ def publish(spark: SparkSession, gold: DataFrame, summaries: dict[str, DataFrame
             database: str = DATABASE, location: str | None = None, single_file: bool = False) -> dict[str, str]:
     """Write Gold as headed CSV, declare it as an external table, and store each summary as a table.
 
+    ``gold`` is read from storage several times. With ``single_file`` its CSV is
+    one file, which readers can still divide as long as no text in it spans lines.
     Returns the qualified name of every table published.
     """
     create_database(spark, database, location, "Crop production predictions and summaries")
-    (files.write_csv_single if single_file else files.write_csv)(gold.select(*GOLD_SCHEMA.fieldNames()), gold_path)
-    register_external_csv(spark, database, GOLD_TABLE, gold_path, GOLD_SCHEMA, "Gold predictions with error columns")
+    rows = gold.select(*GOLD_SCHEMA.fieldNames())
+    if single_file:
+        files.write_csv_single(rows, gold_path, is_stored=True)
+    else:
+        files.write_csv(rows, gold_path)
+    multi_line = not single_file or files.spans_lines(rows)
+    register_external_csv(spark, database, GOLD_TABLE, gold_path, GOLD_SCHEMA, "Gold predictions with error columns", multi_line)
     names = {GOLD_TABLE: f"{database}.{GOLD_TABLE}"}
     for name, df in summaries.items():
         names[name] = create_table_as(df, database, name)
