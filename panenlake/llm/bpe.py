@@ -58,10 +58,10 @@ def encode_and_decode(docs: DataFrame, path: str, text: str = "text", doc_id: st
     """
 
     def use(part: int, rows: pa.Table, counts: np.ndarray, ids: np.ndarray) -> pa.Table:
-        found = list(_texts(ids, counts, path))
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-        return pa.table({"doc_id": rows["doc_id"], "n_tokens": pa.array(counts), "ids": pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32))),
-                         "decoded": pa.array([t for _, t in found], pa.string())})
+        # Only texts are kept: a list of Python's numbers for each would take ten times the room of the ids.
+        decoded = pa.array((t for _, t in _texts(ids, counts, path)), pa.string())
+        return pa.table({"doc_id": rows["doc_id"], "n_tokens": pa.array(counts), "ids": pa.ListArray.from_arrays(offsets, pa.array(ids.view(np.int32))), "decoded": decoded})
 
     return encoded(_columns(docs, text, doc_id), path, True, use, RESULT)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from panenlake.llm.words import Words, byte_hashes, gather, grouped, split_words
 
 #: Text of one block. Larger blocks share more of their words, and take more memory to split.
 BLOCK_BYTES = 8 << 20
+ENCODED_AT_ONCE = 10_000
 _ASKED = "part long, piece long, mark long, bucket int, sizes binary, words binary"
 _TOLD = "part long, piece long, mark long, bucket int, counts binary, ids binary"
 _HELD = "part long, piece long, rows binary"
@@ -43,8 +45,8 @@ def tokenizer(path: str):
 
 
 def _wide_space_before(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Whether the character before each end is white space outside ASCII."""
-    found = np.zeros(len(ends), dtype=bool)
+    """Whether the character before each end is white space that parts no words: outside ASCII, or an ASCII separator."""
+    found = data[ends - 1] - np.uint8(0x1C) < 4
     rows = np.flatnonzero((data[ends - 1] >= 0x80) & (ends >= 2))
     last, second, third = data[ends[rows] - 1], data[ends[rows] - 2], data[np.maximum(ends[rows] - 3, 0)]
     general = (third == 0xE2) & (((second == 0x80) & ((last <= 0x8A) | np.isin(last, [0xA8, 0xA9, 0xAF]))) | ((second == 0x81) & (last == 0x9F)))
@@ -65,10 +67,14 @@ def pieces(texts: pa.Array, spaces: bool) -> Words:
 
 
 def _encode(path: str, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """How many ids each word has, and the ids end to end."""
-    coded = tokenizer(path).encode_batch_fast([w.decode() for w in words], add_special_tokens=False) if words else []
-    ids = [c.ids for c in coded]
-    return np.array([len(i) for i in ids], dtype=np.int64), np.array([x for i in ids for x in i], dtype=np.uint32)
+    """How many ids each word has, and the ids end to end. The tokenizer keeps much besides the ids, so it gets some words at a time."""
+    counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for at in range(0, len(words), ENCODED_AT_ONCE):
+        coded = tokenizer(path).encode_batch_fast([w.decode() for w in words[at : at + ENCODED_AT_ONCE]], add_special_tokens=False)
+        own = [c.ids for c in coded]
+        counts.append(np.fromiter(map(len, own), np.int64, len(own)))
+        ids.append(np.fromiter(chain.from_iterable(own), np.uint32, int(counts[-1].sum())))
+    return np.concatenate(counts), np.concatenate(ids)
 
 
 def _cut(data: np.ndarray, sizes: np.ndarray) -> list[bytes]:
