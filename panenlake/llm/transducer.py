@@ -17,8 +17,8 @@ import base64
 import codecs
 import gc
 import os
-import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,16 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panenlake.llm.words import in_chunks
+from panenlake.llm.word_ids import pieces
+from panenlake.llm.words import gather, grouped, in_chunks
 
 #: Rank file of a public byte-level vocabulary, and the pattern whose matches are encoded one by one.
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tables of a worker start anew beyond so many entries.
 MOST_STATES, MOST_WORDS = 200_000, 150_000
-#: A word with the white space before it. The split pattern never matches across the end of one, so each can be coded by itself.
-STRETCH = re.compile(r"[ \t-\r]*[^ \t-\r]+(?:(?<=\s)[ \t-\r]+[^ \t-\r]*)*|[ \t-\r]+")
+#: Text that is coded together, so that its repeated words are coded once.
+CHUNK_BYTES = 8 << 20
 RESULT = "doc_id long, n_tokens long, ids array<int>, decoded binary"
 
 
@@ -147,7 +148,10 @@ class Transducer:
     def encode(self, word: bytes) -> list[int]:
         state, ids = self._start, []
         for byte in word:
-            state, certain = state.moves.get(byte) or self._move(state, byte)
+            try:
+                state, certain = state.moves[byte]
+            except KeyError:  # not met before
+                state, certain = self._move(state, byte)
             if certain:
                 ids += certain
         return ids + list(state.rest)
@@ -182,6 +186,16 @@ class Decoder:
             texts.append(text)
         return "".join(texts) + moves[None].decode(errors="replace")
 
+    def decode_all(self, runs: list[list[int]]) -> list[bytes]:
+        """The text of each run of ids in UTF-8. Runs whose bytes are whole characters need no further care."""
+        joined = [b"".join(map(self._pieces.__getitem__, ids)) for ids in runs]
+        try:
+            for piece in joined:
+                piece.decode()
+        except UnicodeDecodeError:
+            return [self.decode(ids).encode() for ids in runs]
+        return joined
+
 
 class Coder:
     """A vocabulary file at work: splits texts, remembers frequent words, encodes and decodes."""
@@ -195,26 +209,50 @@ class Coder:
         self._words: dict[str, list[int]] = {}
         self._older: dict[str, list[int]] = {}
 
-    def _code(self, stretch: str) -> list[int]:
-        """Ids of a stretch that the newer table lacks; those still in use pass over from the older one."""
-        ids = self._older.get(stretch)
+    def _code(self, word: str) -> list[int]:
+        """Ids of a word that the newer table lacks; those still in use pass over from the older one."""
+        ids = self._older.get(word)
         if ids is None:
-            ids = [i for word in self._pattern.findall(stretch) for i in self._transducer.encode(word.encode())]
+            ids = self._transducer.encode(word.encode())
         if len(self._words) > MOST_WORDS:
             self._words, self._older = {}, self._words
-        if len(stretch) < 100:
-            self._words[stretch] = ids
+        if len(word) < 100:
+            self._words[word] = ids
         return ids
 
+    def _split_and_code(self, stretch: str) -> list[int]:
+        found = [self._words.get(word) or self._code(word) for word in self._pattern.findall(stretch)]
+        return found[0] if len(found) == 1 else list(chain.from_iterable(found))
+
     def encode(self, text: str) -> list[int]:
-        ids, known = [], self._words
-        for stretch in STRETCH.findall(text):
-            ids += known.get(stretch) or self._code(stretch)
-        return ids
+        return list(self._split_and_code(text))
 
     def decode(self, ids) -> str:
         return self._decoder.decode(ids)
 
+    def code(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Encode and decode a column: where each text's ids start (and the last end), the ids end to end, and decoded texts.
+
+        Each distinct stretch is encoded and decoded once, then put in its places.
+        """
+        words = pieces(texts, True)
+        _, first, place = grouped(words.hashes)
+        raw = words.data.tobytes()
+        stretches = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+        known = list(map(self._split_and_code, stretches))
+        ids, ends = _placed(np.fromiter(chain.from_iterable(known), np.int32), known, place)
+        decoded = self._decoder.decode_all(known)
+        data, cuts = _placed(np.frombuffer(b"".join(decoded), np.uint8), decoded, place)
+        text, cuts = data.tobytes(), cuts[words.first].tolist()
+        return ends[words.first], ids, [text[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _placed(values: np.ndarray, runs: list, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs that make up ``values``, each put wherever ``place`` names it, and where each of those starts (and the last ends)."""
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    own = sizes[place]
+    return gather(values, (np.cumsum(sizes) - sizes)[place], own), np.concatenate([[0], np.cumsum(own)])
+
 
 @lru_cache(maxsize=2)
 def coder(path: str, pattern: str = SPLIT_PATTERN) -> Coder:
@@ -235,14 +273,11 @@ def encode_and_decode(docs: DataFrame, path: str, text: str = "text", doc_id: st
     def code(batches):
         own = coder(path, pattern)
         gc.disable()  # it would walk through the transducer's tables time and again
-        for batch in in_chunks(batches, "text"):
-            ids = [own.encode(t or "") for t in batch.column(1).to_pylist()]
-            counts = np.array([len(i) for i in ids], dtype=np.int64)
-            flat = np.fromiter((i for each in ids for i in each), np.int32, int(counts.sum()))
+        for batch in in_chunks(batches, "text", CHUNK_BYTES):
+            at, ids, decoded = own.code(batch.column(1))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "n_tokens": pa.array(counts),
-                "ids": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(flat)),
-                "decoded": pa.array([own.decode(i).encode() for i in ids], pa.binary()),
+                "doc_id": batch.column(0), "n_tokens": pa.array(np.diff(at)),
+                "ids": pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids)), "decoded": pa.array(decoded, pa.binary()),
             })
         gc.enable()
 

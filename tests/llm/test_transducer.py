@@ -6,6 +6,7 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -56,3 +57,14 @@ def test_ids_that_are_no_text_decode_with_replacement_characters(library):
     for _ in range(2000):
         ids = [draw.randrange(300) for _ in range(draw.randrange(12))]
         assert own.decode(ids) == library.decode_bytes(ids).decode(errors="replace")
+
+
+def test_a_word_met_often_is_encoded_once(library, monkeypatch):
+    own, asked = transducer.Coder(PATH, SPLIT_PATTERN), []
+    encode = own._transducer.encode
+    monkeypatch.setattr(own._transducer, "encode", lambda word: asked.append(word) or encode(word))
+    texts = [" often, often. often", None, "", "often often!"]
+    at, ids, decoded = own.code(pa.array(texts))
+    assert len(asked) == len(set(asked)) and asked.count(b" often") == 1
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [library.encode_ordinary(t or "") for t in texts]
+    assert decoded == [(t or "").encode() for t in texts]
