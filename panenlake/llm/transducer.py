@@ -32,8 +32,10 @@ from panenlake.llm.words import gather, grouped, in_chunks
 #: Rank file of a public byte-level vocabulary, and the pattern whose matches are encoded one by one.
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Tables of a worker start anew beyond so many entries.
+#: Entries that a worker's tables hold.
 MOST_STATES, MOST_WORDS = 200_000, 150_000
+#: A full table of states starts anew once so many times its size were missing from it, since texts then differ from those that filled it.
+MOST_MISSES = 10
 #: Text that is coded together, so that its repeated words are coded once.
 CHUNK_BYTES = 8 << 20
 RESULT = "doc_id long, n_tokens long, ids array<int>, decoded binary"
@@ -73,12 +75,18 @@ class Transducer:
     def _restart(self) -> None:
         self._ways: dict[tuple, _Way] = {}
         self._states: dict[tuple, _State] = {}
+        self._missed = 0
         self._start = _State(((self._way(None, b""), ()),))
 
+    def _has_room(self) -> bool:
+        return len(self._states) < MOST_STATES
+
     def _way(self, last: int | None, begun: bytes) -> _Way:
         way = self._ways.get((last, begun))
         if way is None:
-            way = self._ways[last, begun] = _Way(last, begun)
+            way = _Way(last, begun)
+            if self._has_room():
+                self._ways[last, begun] = way
         return way
 
     def _split(self, token: int) -> tuple[int, int] | None:
@@ -117,12 +125,14 @@ class Transducer:
         begun = way.begun + bytes([byte])
         token, longer = self._begun.get(begun, (None, False))
         whole = token is not None and (way.last is None or self._stay_apart(way.last, token))
-        way.moves[byte] = grown = self._way(token, b"") if whole else None, self._way(way.last, begun) if longer else None
+        grown = self._way(token, b"") if whole else None, self._way(way.last, begun) if longer else None
+        if self._has_room():
+            way.moves[byte] = grown
         return grown
 
     def _move(self, state: _State, byte: int) -> tuple[_State, tuple]:
-        """The state after one more byte, and the ids that are certain now."""
-        if len(self._states) > MOST_STATES:
+        """The state after one more byte, and the ids that are certain now; remembered while there is room."""
+        if self._missed > MOST_MISSES * MOST_STATES:
             self._restart()
             gc.collect()  # states refer to each other in circles
         ways = []
@@ -141,7 +151,11 @@ class Transducer:
         key = tuple(ways)
         after = self._states.get(key)
         if after is None:
-            after = self._states[key] = _State(key)
+            after = _State(key)
+            if not self._has_room():
+                self._missed += 1
+                return after, certain
+            self._states[key] = after
         state.moves[byte] = after, certain
         return after, certain
 

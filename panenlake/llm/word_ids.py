@@ -61,7 +61,8 @@ def pieces(texts: pa.Array, spaces: bool) -> Words:
     if not spaces:
         return words
     _, at = text_bytes(texts)
-    cuts = np.unique(np.concatenate([words.ends[~_wide_space_before(words.data, words.ends)], at]))
+    cuts = np.sort(np.concatenate([words.ends[~_wide_space_before(words.data, words.ends)], at]))
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]  # np.unique hashes numbers, which takes longer than sorting them
     starts, ends = cuts[:-1], cuts[1:]
     return Words(words.data, starts, ends, np.searchsorted(starts, at), byte_hashes(words.data, starts, ends))
 

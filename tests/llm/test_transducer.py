@@ -68,3 +68,12 @@ def test_a_word_met_often_is_encoded_once(library, monkeypatch):
     assert len(asked) == len(set(asked)) and asked.count(b" often") == 1
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [library.encode_ordinary(t or "") for t in texts]
     assert decoded == [(t or "").encode() for t in texts]
+
+
+def test_a_full_table_keeps_the_states_it_has(library, monkeypatch):
+    monkeypatch.setattr(transducer, "MOST_STATES", 20)
+    own = transducer.Coder(PATH, SPLIT_PATTERN)._transducer
+    first = own._start
+    for word in ["interesting", "international", "little", "tables"] * 4:
+        assert own.encode(word.encode()) == library.encode_ordinary(word)
+    assert own._start is first and own._missed > 0 and len(own._states) == 20
