@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panenlake.llm.word_ids import encoded
+from panenlake.llm.word_ids import counted
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -19,11 +18,8 @@ def count_tokens(docs: DataFrame, path: str, version: str, spaces: bool = True,
     says whether the tokenizer keeps white space.
     """
     own = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs["source"], docs["lang"], docs[text].alias("text"))
-
-    def use(part: int, rows: pa.Table, counts, ids) -> pa.Table:
-        return pa.table({"doc_id": rows["doc_id"], "source": rows["source"], "lang": rows["lang"], "tokenizer": [version] * rows.num_rows, "tokens": pa.array(counts)})
-
-    return encoded(own, path, spaces, use, "doc_id long, source string, lang string, tokenizer string, tokens long")
+    tokens = counted(own, path, spaces, "doc_id long, source string, lang string, tokens long")
+    return tokens.select("doc_id", "source", "lang", F.lit(version).alias("tokenizer"), "tokens")
 
 
 def signed(changes: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ ENCODED_AT_ONCE = 10_000
 _ASKED = "part long, piece long, mark long, bucket int, sizes binary, words binary"
 _TOLD = "part long, piece long, mark long, bucket int, counts binary, ids binary"
 _HELD = "part long, piece long, rows binary"
+#: A word found so often in a block is encoded there, so that no bucket gets a long list of texts for it.
+FREQUENT = 256
+_LISTED = "block long, bucket int, sizes binary, words binary, uses binary, texts binary, rows binary, known binary"
+_SUMMED = "block long, rows binary, known binary"
 
 
 @lru_cache(maxsize=4)
@@ -149,6 +153,81 @@ def encoded(docs: DataFrame, path: str, spaces: bool, use: Callable[[int, pa.Tab
     return docs.mapInArrow(hold, _HELD).groupBy("part").cogroup(told.groupBy("part")).applyInArrow(finish, schema)
 
 
+def counted(docs: DataFrame, path: str, spaces: bool, schema: str, text: str = "text", count: str = "tokens") -> DataFrame:
+    """How many ids each text has, beside the other columns of ``docs``; ``schema`` names those and then ``count``.
+
+    Texts stay where they are read. A block sends each distinct word with the
+    places of the texts that use it, and gets back one sum for each text.
+    """
+    bits = max(6, (4 * docs.rdd.getNumPartitions() - 1).bit_length())
+
+    def ask(batches):
+        for block, held in folded(batches, text, BLOCK_BYTES):
+            rows = pa.Table.from_batches(held).combine_chunks()
+            words = pieces(rows[text].combine_chunks(), spaces)
+            keys, first, place = grouped(words.hashes)
+            uses = np.bincount(place, minlength=len(keys))
+            texts = words.owner()[np.argsort(place, kind="stable")]
+            sizes, starts = words.ends[first] - words.starts[first], np.cumsum(uses) - uses
+            often = np.flatnonzero(uses >= FREQUENT)
+            n, _ = _encode(path, _cut(gather(words.data, words.starts[first[often]], sizes[often]), sizes[often]))
+            known = _sums(gather(texts, starts[often], uses[often]), np.repeat(n, uses[often]), rows.num_rows)
+            nothing = squeeze(b"")
+            out = [{"block": block, "bucket": block % (1 << bits), "sizes": nothing, "words": nothing, "uses": nothing, "texts": nothing,
+                    "rows": fold(rows.drop_columns([text]).to_batches()), "known": squeeze(known)}]
+            rare = np.flatnonzero(uses < FREQUENT)
+            ends = np.searchsorted((keys[rare] >> np.uint64(64 - bits)).astype(np.int64), np.arange((1 << bits) + 1))
+            for b in np.flatnonzero(np.diff(ends)).tolist():
+                own = rare[ends[b] : ends[b + 1]]
+                found = gather(words.data, words.starts[first[own]], sizes[own])
+                out.append({"block": block, "bucket": b, "sizes": squeeze(sizes[own].astype(np.uint32)), "words": squeeze(found),
+                            "uses": squeeze(uses[own].astype(np.uint16)), "texts": squeeze(_steps(gather(texts, starts[own], uses[own]), uses[own]))})
+            yield pa.RecordBatch.from_pylist(out, schema=_schema(_LISTED))
+
+    def answer(asked: pa.Table) -> pa.Table:
+        sizes = [expand(s.as_py(), np.uint32).astype(np.int64) for s in asked["sizes"]]
+        words = [w for s, data in zip(sizes, asked["words"]) for w in _cut(expand(data.as_py()), s)]
+        once = pa.array(words, pa.binary()).dictionary_encode()
+        counts, _ = _encode(path, once.dictionary.to_pylist())
+        n, out, at = counts[once.indices.to_numpy()], [], 0
+        for i, size in enumerate(sizes):
+            own, at = n[at : at + len(size)], at + len(size)
+            row = asked.slice(i, 1).select(["block", "uses", "texts", "rows", "known"]).to_pylist()[0]
+            uses = expand(row["uses"], np.uint16).astype(np.int64)
+            known = row["known"] or squeeze(_sums(_places(expand(row["texts"]), uses), np.repeat(own, uses)))
+            out.append({"block": row["block"], "rows": row["rows"], "known": known})
+        return pa.Table.from_pylist(out, schema=_schema(_SUMMED))
+
+    def add(told: pa.Table) -> pa.Table:
+        rows = unfold(next(r for r in told["rows"].to_pylist() if r is not None))
+        total = np.zeros(rows.num_rows, np.int64)
+        for known in told["known"].to_pylist():
+            part = expand(known, np.int64)
+            total[: len(part)] += part
+        return rows.append_column(count, pa.array(total))
+
+    return docs.mapInArrow(ask, _LISTED).groupBy("bucket").applyInArrow(answer, _SUMMED).groupBy("block").applyInArrow(add, schema)
+
+
+def _sums(texts: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
+    """The counts of each text added up."""
+    return np.bincount(texts, weights=counts, minlength=size).astype(np.int64)
+
+
+def _steps(texts: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Ascending places of texts, word after word, as steps from one to the next; bytes of the same weight lie together, which packs well."""
+    steps, first = np.diff(texts, prepend=0), np.cumsum(uses) - uses
+    steps[first] = texts[first]
+    return steps.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy()
+
+
+def _places(packed: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """The places that ``_steps`` packed."""
+    steps = packed.reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    sums, first = np.cumsum(steps), np.cumsum(uses) - uses
+    return sums - np.repeat(sums[first] - steps[first], uses)
+
+
 def _mark(keys: np.ndarray) -> int:
     """Tells one set of distinct words from another."""
     return int(np.bitwise_xor.reduce(keys, initial=np.uint64(len(keys))).view(np.int64))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+
+import numpy as np
 
 from panenlake.llm import word_ids
 
@@ -24,3 +27,18 @@ def test_the_tokenizer_holds_few_words_at_a_time(monkeypatch):
     assert max(held) <= 10_000
     assert (counts.tolist(), ids.tolist()) == ([len(i) for i in expected], [x for i in expected for x in i])
     assert [len(part) for part in word_ids._encode(PATH, [])] == [0, 0]
+
+
+def test_tokens_are_counted_from_word_lists_shorter_than_the_texts(spark):
+    draw = random.Random(3)
+    rare = [f"word{i}" for i in range(500)]
+    texts = [None, "", " ", *(" ".join(draw.choice(["often", "also", draw.choice(rare)]) for _ in range(draw.randrange(1, 90))) for _ in range(300))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    counted = word_ids.counted(docs, PATH, True, "id long, tokens long")
+    own = word_ids.tokenizer(PATH)
+    assert {r.id: r.tokens for r in counted.collect()} == {i: len(own.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_places_of_texts_survive_packing():
+    texts, uses = np.array([0, 0, 70_000, 5, 3, 9]), np.array([3, 1, 2])
+    assert word_ids._places(word_ids._steps(texts, uses).ravel(), uses).tolist() == texts.tolist()
