@@ -77,3 +77,14 @@ def test_a_full_table_keeps_the_states_it_has(library, monkeypatch):
     for word in ["interesting", "international", "little", "tables"] * 4:
         assert own.encode(word.encode()) == library.encode_ordinary(word)
     assert own._start is first and own._missed > 0 and len(own._states) == 20
+
+
+def test_words_that_need_no_new_moves_are_read_together(library, monkeypatch):
+    own, draw = transducer.Coder(PATH, SPLIT_PATTERN), random.Random(3)
+    words = ["".join(draw.choice("etaoinshré") for _ in range(30)) for _ in range(200)]
+    own.code(pa.array(words))
+    monkeypatch.setattr(own._transducer, "encode", lambda word: pytest.fail(f"{word} was read by itself"))
+    begun = [word[:n] for word in words for n in range(31)]
+    at, ids, decoded = own.code(pa.array(begun))
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [library.encode_ordinary(t) for t in begun]
+    assert decoded == [t.encode() for t in begun]
